@@ -1,0 +1,22 @@
+"""Reference SQL of the jobs, for DuckDB over the same tables as views.
+
+Each job whose result SQL can state has a file ``<job>.sql`` beside its code
+in this folder; the tests compare the job's output with it.
+"""
+
+from __future__ import annotations
+
+import os
+
+SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+
+def sql_for(name: str) -> str:
+    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
+        return f.read()
+
+
+def all_sql() -> dict[str, str]:
+    if not os.path.isdir(SQL_DIR):
+        return {}
+    return {f[:-4]: sql_for(f[:-4]) for f in sorted(os.listdir(SQL_DIR)) if f.endswith(".sql")}
