@@ -16,18 +16,21 @@ PASS = "pass"
 
 
 def mark_for_moment(df: DataFrame, moment_marks: dict[str, str],
-                    by: Sequence[str], moment: str = "Precision") -> DataFrame:
+                    by: Sequence[str], moment: str = "Precision",
+                    cohorts: DataFrame | None = None) -> DataFrame:
     """Adds ``mark_column`` and ``mark``: the writing mark of each group's moment.
 
     A mark column counts as absent for a group when it is null or NaN on all
     the group's rows; the choice then falls back to the column of an earlier
     moment (2 to 1 to 0). It is a per-group choice, not a per-row coalesce.
-    The presence flags come from one small aggregate joined back on ``by``.
+    The presence flags come from one small aggregate joined back on ``by``;
+    ``cohorts``, when given, holds the full rows of the groups (``df`` may be
+    a subset of them) and the presence is judged on it.
     """
     if moment not in by:
         raise ValueError("the moment column must be one of the grouping columns")
     moments = sorted(moment_marks)
-    flags = df.groupBy(*by).agg(*[
+    flags = (df if cohorts is None else cohorts).groupBy(*by).agg(*[
         F.max((~value_missing(moment_marks[m])).cast("int")).alias(f"_has_{m}") for m in moments])
     choice: Column | None = None
     for k, m in enumerate(moments):
@@ -61,16 +64,19 @@ def zone_of(mark: str | Column, label: str | Column, fill_nulls: bool = True,
         b = F.coalesce(b, F.lit(1))
     lab = F.col(label) if isinstance(label, str) else label
     is_pass = F.coalesce(nan_to_null(lab) == 0, F.lit(False))
-    name = F.element_at(F.array(*[F.lit(x) for x in labels]), b)
+    name: Column = F.lit(None).cast("string")
+    for k in range(len(labels), 0, -1):
+        name = F.when(b == k, F.lit(labels[k - 1])).otherwise(name)
     zone = F.when(is_pass, F.lit(pass_label)).otherwise(name)
     order = F.when(is_pass, F.lit(len(labels) + 1)).otherwise(b).cast("int")
     return zone, order
 
 
 def assign_zones(df: DataFrame, moment_marks: dict[str, str], by: Sequence[str],
-                 label: str, fill_nulls: bool = True, moment: str = "Precision") -> DataFrame:
+                 label: str, fill_nulls: bool = True, moment: str = "Precision",
+                 cohorts: DataFrame | None = None) -> DataFrame:
     """Adds mark_column, mark, zone and zone_order to every row."""
-    marked = mark_for_moment(df, moment_marks, by, moment)
+    marked = mark_for_moment(df, moment_marks, by, moment, cohorts)
     zone, order = zone_of("mark", label, fill_nulls)
     return marked.withColumn("zone", zone).withColumn("zone_order", order)
 

@@ -152,7 +152,8 @@ def risk_category_distribution(spark: SparkSession, root: str) -> DataFrame:
     """How each cohort's test pupils spread over the zones and the pass zone."""
     rows = load(spark, root, "pupils_g4").dropDuplicates().where(F.col(S.DATASET_KIND) == S.KIND_TEST)
     rows = rows.select(*COHORT, S.LABEL, *S.GRADE4_MOMENT_MARKS.values())
-    z = Z.assign_zones(rows, S.GRADE4_MOMENT_MARKS, COHORT, S.LABEL, True)
+    z = Z.assign_zones(rows, S.GRADE4_MOMENT_MARKS, COHORT, S.LABEL, True,
+                       cohorts=_mark_source(spark, root, "pupils_g4", S.GRADE4_MOMENT_MARKS))
     names = [*Z.ZONES, Z.PASS]
     wide = z.groupBy(*COHORT).agg(
         *[F.count_if(F.col("zone") == n).alias(f"_n{i}") for i, n in enumerate(names)],
@@ -167,16 +168,22 @@ def silent_failures_list(spark: SparkSession, root: str) -> DataFrame:
     """Failing pupils that the model (probability <= 0.5) or the marks (zone 3) miss."""
     rows = grade4_evaluation_rows(spark, root).where(nan_to_null(S.LABEL) == 1)
     rows = rows.select("Fiche", *COHORT, "Ecole", S.LABEL, S.PROBABILITY, *S.GRADE4_MOMENT_MARKS.values())
-    z = Z.assign_zones(rows, S.GRADE4_MOMENT_MARKS, COHORT, S.LABEL, False)
+    z = Z.assign_zones(rows, S.GRADE4_MOMENT_MARKS, COHORT, S.LABEL, False,
+                       cohorts=_mark_source(spark, root, "pupils_g4", S.GRADE4_MOMENT_MARKS))
     out = z.select("Fiche", *COHORT, "Ecole", "mark", nan_to_null(S.PROBABILITY).alias("probability"),
                    (nan_to_null(S.PROBABILITY) <= 0.5).alias("missed_by_model"),
                    F.coalesce(F.col("zone") == "zone_3", F.lit(False)).alias("missed_by_marks"))
     return out.where(F.col("missed_by_model") | F.col("missed_by_marks"))
 
 
-def _zoned_eval_rows(rows: DataFrame, marks: dict[str, str]) -> DataFrame:
+def _mark_source(spark: SparkSession, root: str, table: str, marks: dict[str, str]) -> DataFrame:
+    """All rows of a pupil table, for judging which mark columns a cohort has."""
+    return load(spark, root, table).select(*COHORT, *marks.values())
+
+
+def _zoned_eval_rows(rows: DataFrame, marks: dict[str, str], cohorts: DataFrame) -> DataFrame:
     rows = rows.select(*COHORT, S.LABEL, S.PROBABILITY, *marks.values())
-    z = Z.assign_zones(rows, marks, COHORT, S.LABEL, False)
+    z = Z.assign_zones(rows, marks, COHORT, S.LABEL, False, cohorts=cohorts)
     return z.select(*COHORT, nan_to_null(S.LABEL).alias("label"),
                     nan_to_null(S.PROBABILITY).alias("probability"), "mark", "zone")
 
@@ -187,7 +194,8 @@ def zone_recall_report(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     Returns the report and the cohorts rejected because a row has a null mark
     in the moment's column; a rejected cohort has no report rows.
     """
-    z = _zoned_eval_rows(grade4_evaluation_rows(spark, root), S.GRADE4_MOMENT_MARKS)
+    z = _zoned_eval_rows(grade4_evaluation_rows(spark, root), S.GRADE4_MOMENT_MARKS,
+                         _mark_source(spark, root, "pupils_g4", S.GRADE4_MOMENT_MARKS))
     z = z.withColumn("predicted", classify("probability", 0.5))
     per_cohort = z.groupBy(*COHORT).agg(F.count_if(F.col("mark").isNull()).alias("n_null_marks"))
     rejected = per_cohort.where(F.col("n_null_marks") > 0)
@@ -201,13 +209,13 @@ def zone_recall_report_rows(spark: SparkSession, root: str) -> DataFrame:
     return zone_recall_report(spark, root)[0]
 
 
-def evaluate_cohorts(rows: DataFrame, marks: dict[str, str]) -> DataFrame:
+def evaluate_cohorts(rows: DataFrame, marks: dict[str, str], cohorts: DataFrame) -> DataFrame:
     """Best threshold per cohort with its counts, fnr, MCC and recall by zone.
 
     One histogram of (cohort, zone, score bucket, label) holds everything: the
     sweep, the best index and the zone recall at that index all come from it.
     """
-    z = _zoned_eval_rows(rows, marks)
+    z = _zoned_eval_rows(rows, marks, cohorts)
     hist = M.score_histogram(z, "label", "probability", COHORT, ["zone"])
     sweep = M.with_metrics(M.sweep_from_histogram(hist, COHORT), ["fnr", "predicted_rate", "weighted_score", "mcc"])
     best = sweep.groupBy(*COHORT).agg(F.min(M.best_index_column()).alias("_b"))
@@ -229,10 +237,12 @@ def evaluate_cohorts(rows: DataFrame, marks: dict[str, str]) -> DataFrame:
 
 def evaluate_cohort_model(spark: SparkSession, root: str) -> DataFrame:
     """Grade 4: best threshold per cohort, its metrics and recall by mark zone."""
-    return evaluate_cohorts(grade4_evaluation_rows(spark, root), S.GRADE4_MOMENT_MARKS)
+    return evaluate_cohorts(grade4_evaluation_rows(spark, root), S.GRADE4_MOMENT_MARKS,
+                            _mark_source(spark, root, "pupils_g4", S.GRADE4_MOMENT_MARKS))
 
 
 def evaluate_grade6_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Grade 6: the same evaluation with the grade 6 writing marks."""
     rows = M.evaluation_rows(load(spark, root, "pupils_g6"), S.LABEL, S.PROBABILITY)
-    return evaluate_cohorts(rows, S.GRADE6_MOMENT_MARKS)
+    return evaluate_cohorts(rows, S.GRADE6_MOMENT_MARKS,
+                            _mark_source(spark, root, "pupils_g6", S.GRADE6_MOMENT_MARKS))
