@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with DuckDB SQL over the same tables."""
+"""Testing helpers: compare a Spark result with DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
