@@ -2,8 +2,8 @@
 WITH r AS (SELECT DISTINCT * FROM pupils_g4),
 e AS (
   SELECT Organisme, AnneePrediction, Precision,
-         CASE WHEN isnan(IndEchecEcritureExamen) THEN NULL ELSE IndEchecEcritureExamen END AS y,
-         CASE WHEN isnan(PredictionProbabilite) THEN NULL ELSE PredictionProbabilite END AS p
+         CASE WHEN (CAST(IndEchecEcritureExamen AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE IndEchecEcritureExamen END AS y,
+         CASE WHEN (CAST(PredictionProbabilite AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE PredictionProbabilite END AS p
   FROM r WHERE TypeDataset = 'Test'),
 ev AS (SELECT * FROM e WHERE y IN (0, 1) AND p IS NOT NULL),
 pts AS (SELECT Organisme, AnneePrediction, Precision, p AS v,

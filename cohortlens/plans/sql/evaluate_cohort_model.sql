@@ -2,7 +2,7 @@
 -- the percent of real failures caught there in each mark zone (fill off).
 WITH z AS (SELECT DISTINCT * FROM {{parts/grade4_zoned_rows}} q WHERE TypeDataset = 'Test'),
 e AS (SELECT Organisme, AnneePrediction, Precision, label AS y, zone_open AS zone,
-             CASE WHEN isnan(PredictionProbabilite) THEN NULL ELSE PredictionProbabilite END AS p FROM z),
+             CASE WHEN (CAST(PredictionProbabilite AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE PredictionProbabilite END AS p FROM z),
 ev AS (SELECT * FROM e WHERE y IN (0, 1) AND p IS NOT NULL),
 g AS (SELECT CAST(i AS INTEGER) AS i, CAST(i AS DOUBLE) * CAST(0.02 AS DOUBLE) AS threshold FROM range(51) t(i)),
 c AS (

@@ -10,7 +10,7 @@ WITH src AS (
   FROM pupils_g6),
 pres AS (
   SELECT sujet, Organisme, AnneePrediction, Precision,
-         bool_or(m1 IS NOT NULL AND NOT isnan(m1)) AS h1, bool_or(m2 IS NOT NULL AND NOT isnan(m2)) AS h2
+         bool_or(m1 IS NOT NULL AND NOT (CAST(m1 AS VARCHAR) IN ('nan', '-nan'))) AS h1, bool_or(m2 IS NOT NULL AND NOT (CAST(m2 AS VARCHAR) IN ('nan', '-nan'))) AS h2
   FROM src GROUP BY sujet, Organisme, AnneePrediction, Precision),
 j AS (
   SELECT s.*, CASE s.Precision WHEN '0' THEN 0 WHEN '1' THEN CASE WHEN p.h1 THEN 1 ELSE 0 END
@@ -20,5 +20,5 @@ j AS (
 v AS (SELECT *, CASE k WHEN 0 THEN c0 WHEN 1 THEN c1 WHEN 2 THEN c2 END AS mark_column,
              CASE k WHEN 0 THEN m0 WHEN 1 THEN m1 WHEN 2 THEN m2 END AS raw_mark FROM j)
 SELECT sujet, Organisme, AnneePrediction, Precision, Fiche, mark_column,
-       CASE WHEN isnan(raw_mark) THEN NULL ELSE raw_mark END AS mark
+       CASE WHEN (CAST(raw_mark AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE raw_mark END AS mark
 FROM v

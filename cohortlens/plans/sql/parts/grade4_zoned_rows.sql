@@ -8,8 +8,8 @@ WITH j AS (
   FROM pupils_g4 r JOIN {{parts/grade4_mark_choice}} c
     ON r.Organisme IS NOT DISTINCT FROM c.Organisme AND r.AnneePrediction IS NOT DISTINCT FROM c.AnneePrediction
    AND r.Precision IS NOT DISTINCT FROM c.Precision),
-m AS (SELECT *, CASE WHEN isnan(raw_mark) THEN NULL ELSE raw_mark END AS mark,
-             CASE WHEN isnan(IndEchecEcritureExamen) THEN NULL ELSE IndEchecEcritureExamen END AS label FROM j),
+m AS (SELECT *, CASE WHEN (CAST(raw_mark AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE raw_mark END AS mark,
+             CASE WHEN (CAST(IndEchecEcritureExamen AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE IndEchecEcritureExamen END AS label FROM j),
 b AS (SELECT *, CASE WHEN mark >= 0 AND mark <= 59 THEN 1 WHEN mark > 59 AND mark <= 73 THEN 2
                      WHEN mark > 73 AND mark <= 100 THEN 3 END AS band FROM m)
 SELECT *,

@@ -1,7 +1,7 @@
 -- Real failures caught at 0.5 per mark zone (fill off), with a total row; cohorts
 -- with a null mark among their evaluation rows are left out.
 WITH z AS (SELECT DISTINCT * FROM {{parts/grade4_zoned_rows}} q WHERE TypeDataset = 'Test'),
-e AS (SELECT *, CASE WHEN isnan(PredictionProbabilite) THEN NULL ELSE PredictionProbabilite END AS p FROM z),
+e AS (SELECT *, CASE WHEN (CAST(PredictionProbabilite AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE PredictionProbabilite END AS p FROM z),
 ev AS (SELECT * FROM e WHERE label IN (0, 1) AND p IS NOT NULL),
 ok AS (SELECT Organisme, AnneePrediction, Precision FROM ev GROUP BY Organisme, AnneePrediction, Precision
        HAVING count(*) FILTER (WHERE mark IS NULL) = 0),
