@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import grid_thresholds, nan_to_null
-from cohortlens.functions.columns import GRID_SIZE
+from cohortlens.functions.columns import GRID_SIZE, GRID_STEP
 from cohortlens.operators.joins import null_safe_join
 
 METRICS = ["fnr", "predicted_rate", "fpr", "weighted_score", "f1_weighted", "mcc",

@@ -8,7 +8,7 @@ histogram per cohort before any per-cohort work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import schemas as S
@@ -212,27 +212,54 @@ def zone_recall_report_rows(spark: SparkSession, root: str) -> DataFrame:
 def evaluate_cohorts(rows: DataFrame, marks: dict[str, str], cohorts: DataFrame) -> DataFrame:
     """Best threshold per cohort with its counts, fnr, MCC and recall by zone.
 
-    One histogram of (cohort, zone, score bucket, label) holds everything: the
-    sweep, the best index and the zone recall at that index all come from it.
+    One histogram of (cohort, zone, score bucket, label) holds everything. Each
+    cohort's histogram (at most 4 x 52 entries) is gathered into one row, and
+    the sweep, the best index, the counts there and the zone recall are all
+    computed on that row, so the pupil rows are read and shuffled once.
     """
     z = _zoned_eval_rows(rows, marks, cohorts)
     hist = M.score_histogram(z, "label", "probability", COHORT, ["zone"])
-    sweep = M.with_metrics(M.sweep_from_histogram(hist, COHORT), ["fnr", "predicted_rate", "weighted_score", "mcc"])
-    best = sweep.groupBy(*COHORT).agg(F.min(M.best_index_column()).alias("_b"))
-    best = best.select(*COHORT, F.col("_b.i").alias("best_index"))
-    at_best = null_safe_join(sweep, best, COHORT, "inner").where(F.col("i") == F.col("best_index"))
-    recall_src = null_safe_join(hist.where(F.col("zone").isNotNull()), best, COHORT, "inner")
-    hit = F.col("bucket") > F.col("best_index")
-    recall = recall_src.groupBy(*COHORT).agg(*[
-        safe_percent(F.sum(F.when(F.col("zone") == zn, F.col("pos")).otherwise(0)),
-                     F.sum(F.when((F.col("zone") == zn) & hit, F.col("pos")).otherwise(0)))
-        .alias(f"recall_zone_{k + 1}") for k, zn in enumerate(Z.ZONES)])
-    out = null_safe_join(best, at_best.drop("best_index"), COHORT, "left")
-    out = null_safe_join(out, recall, COHORT, "left")
-    return out.select(*COHORT, "best_index", F.col("threshold").cast("double").alias("threshold"),
-                      "tn", "fp", "fn", "tp", "fnr", "mcc",
-                      *[F.coalesce(F.col(f"recall_zone_{k}"), F.lit(0.0)).alias(f"recall_zone_{k}")
-                        for k in (1, 2, 3)])
+    per = hist.groupBy(*COHORT).agg(
+        F.collect_list(F.struct("zone", "bucket", "pos", "neg")).alias("_h"),
+        F.sum("pos").cast("double").alias("_P"), F.sum("neg").cast("double").alias("_N"))
+
+    def total(field: str, keep) -> Column:
+        return F.aggregate(F.filter("_h", keep), F.lit(0).cast("long"), lambda acc, x: acc + x[field])
+
+    def score(i: Column) -> Column:
+        tp = total("pos", lambda x: x["bucket"] > i).cast("double")
+        fp = total("neg", lambda x: x["bucket"] > i).cast("double")
+        fnr = F.when(F.col("_P") > 0, (F.col("_P") - tp) / F.col("_P"))
+        rate = (tp + fp) / (F.col("_P") + F.col("_N"))
+        return F.struct((F.lit(9.0) * fnr * fnr + rate * rate).alias("ws"), i.alias("i"))
+
+    scores = F.transform(F.sequence(F.lit(0), F.lit(M.GRID_SIZE - 1)), score)
+    per = per.withColumn("_best", F.array_min(F.filter(scores, lambda x: x["ws"].isNotNull())))
+    b = F.col("_best.i")
+    tp = total("pos", lambda x: x["bucket"] > b)
+    fp = total("neg", lambda x: x["bucket"] > b)
+    counts = per.select(
+        *COHORT, "_h", b.alias("best_index"),
+        F.when(b.isNotNull(), F.col("_N").cast("long") - fp).alias("tn"),
+        F.when(b.isNotNull(), fp).alias("fp"),
+        F.when(b.isNotNull(), F.col("_P").cast("long") - tp).alias("fn"),
+        F.when(b.isNotNull(), tp).alias("tp"))
+    def in_zone(zn: str, caught: bool):
+        if caught:
+            return lambda x: (x["zone"] == zn) & (x["bucket"] > F.col("best_index"))
+        return lambda x: x["zone"] == zn
+
+    recall = {}
+    for k, zn in enumerate(Z.ZONES):
+        actual = total("pos", in_zone(zn, False))
+        caught = F.coalesce(total("pos", in_zone(zn, True)), F.lit(0).cast("long"))
+        recall[f"recall_zone_{k + 1}"] = safe_percent(actual, caught)
+    m = M.metric_columns()
+    return counts.select(
+        *COHORT, "best_index",
+        (F.col("best_index").cast("double") * F.lit(M.GRID_STEP)).alias("threshold"),
+        "tn", "fp", "fn", "tp", m["fnr"].alias("fnr"), m["mcc"].alias("mcc"),
+        *[v.alias(k) for k, v in recall.items()])
 
 
 def evaluate_cohort_model(spark: SparkSession, root: str) -> DataFrame:
