@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import grid_thresholds, nan_to_null
 from cohortlens.functions.columns import GRID_SIZE, GRID_STEP
 from cohortlens.operators.joins import null_safe_join
+from cohortlens.session import cut_lineage
 
 METRICS = ["fnr", "predicted_rate", "fpr", "weighted_score", "f1_weighted", "mcc",
            "accuracy", "balanced_accuracy", "predicted_to_actual"]
@@ -269,12 +270,14 @@ def average_precision(df: DataFrame, label: str, prob: str, by: Sequence[str]) -
     Points are the distinct probability values in descending order, each with
     the precision and recall of 'probability >= v'; the area starts at
     (recall 0, precision 1). Both are null for a group with no real failure.
+    The per-value counts are checkpointed once, because the running sums read
+    them twice.
     """
     y = nan_to_null(label)
     p = nan_to_null(prob)
     points = (df.groupBy(*by, p.alias("_v"))
                 .agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")))
-    cum = descending_running_sums(points, by, "_v", ["pos", "neg"])
+    cum = descending_running_sums(cut_lineage(points), by, "_v", ["pos", "neg"])
     tp, fp = F.col("cum_pos").cast("double"), F.col("cum_neg").cast("double")
     prec = tp / (tp + fp)
     prev_tp, prev_fp = tp - F.col("pos"), fp - F.col("neg")

@@ -83,13 +83,14 @@ def assign_zones(df: DataFrame, moment_marks: dict[str, str], by: Sequence[str],
 
 def zone_recall(zoned: DataFrame, by: Sequence[str], label: str, predicted: str,
                 zones: Sequence[str] = ZONES, pass_label: str = PASS,
-                total: bool = True) -> DataFrame:
+                total: bool = True, extra: Sequence[Column] = ()) -> DataFrame:
     """Real failures, those predicted and the percent, per group and zone.
 
     Every zone of the list appears for every group, the pass zone with zeros
     (a passing pupil is never a real failure); ``total`` adds a row over all
     real failures of the group, zoned or not. One aggregate with conditional
     sums; the zone rows are produced from its columns, not by a join.
+    ``extra`` aggregates are computed in the same pass and kept as columns.
     """
     is_fail = F.coalesce(nan_to_null(label) == 1, F.lit(False))
     hit = is_fail & (F.col(predicted) == 1)
@@ -97,8 +98,9 @@ def zone_recall(zoned: DataFrame, by: Sequence[str], label: str, predicted: str,
     for i, z in enumerate(zones):
         aggs += [F.count_if(is_fail & (F.col("zone") == z)).alias(f"_a{i}"),
                  F.count_if(hit & (F.col("zone") == z)).alias(f"_p{i}")]
-    aggs += [F.count_if(is_fail).alias("_at"), F.count_if(hit).alias("_pt")]
+    aggs += [F.count_if(is_fail).alias("_at"), F.count_if(hit).alias("_pt"), *extra]
     wide = zoned.groupBy(*by).agg(*aggs)
+    kept = [c for c in wide.columns if not c.startswith("_")]
     items = [F.struct(F.lit(z).alias("zone"), F.col(f"_a{i}").alias("actual"),
                       F.col(f"_p{i}").alias("predicted")) for i, z in enumerate(zones)]
     items.append(F.struct(F.lit(pass_label).alias("zone"), F.lit(0).cast("long").alias("actual"),
@@ -106,5 +108,5 @@ def zone_recall(zoned: DataFrame, by: Sequence[str], label: str, predicted: str,
     if total:
         items.append(F.struct(F.lit("total").alias("zone"), F.col("_at").alias("actual"),
                               F.col("_pt").alias("predicted")))
-    return (wide.select(*by, F.inline(F.array(*items)))
+    return (wide.select(*kept, F.inline(F.array(*items)))
             .withColumn("percent", safe_percent("actual", "predicted")))

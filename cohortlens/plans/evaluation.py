@@ -197,11 +197,10 @@ def zone_recall_report(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     z = _zoned_eval_rows(grade4_evaluation_rows(spark, root), S.GRADE4_MOMENT_MARKS,
                          _mark_source(spark, root, "pupils_g4", S.GRADE4_MOMENT_MARKS))
     z = z.withColumn("predicted", classify("probability", 0.5))
-    per_cohort = z.groupBy(*COHORT).agg(F.count_if(F.col("mark").isNull()).alias("n_null_marks"))
-    rejected = per_cohort.where(F.col("n_null_marks") > 0)
-    report = Z.zone_recall(z, COHORT, "label", "predicted")
-    report = null_safe_join(report, per_cohort.where(F.col("n_null_marks") == 0).select(*COHORT),
-                            COHORT, "left_semi")
+    nulls = F.count_if(F.col("mark").isNull()).alias("n_null_marks")
+    report = Z.zone_recall(z, COHORT, "label", "predicted", extra=[nulls])
+    rejected = report.where(F.col("n_null_marks") > 0).select(*COHORT, "n_null_marks").distinct()
+    report = report.where(F.col("n_null_marks") == 0)
     return report.select(*COHORT, "zone", "actual", "predicted", "percent"), rejected
 
 
