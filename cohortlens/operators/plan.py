@@ -81,3 +81,28 @@ def merge_states(plan: DataFrame, states: DataFrame) -> DataFrame:
         else:
             out.append(F.col(c))
     return joined.select(*out)
+
+
+def rewrite_plan(merged: DataFrame, root: str) -> int:
+    """Stores the merged plan as the next version under ``root`` and returns it.
+
+    Earlier versions stay; a stopped batch restarts from the latest version.
+    """
+    spark = merged.sparkSession
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    if fs.exists(path):
+        done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+                if st.getPath().getName().startswith("version=")]
+    version = max(done, default=0) + 1
+    merged.write.parquet(f"{root}/version={version}")
+    return version
+
+
+def latest_plan(spark, root: str) -> DataFrame:
+    """The highest stored plan version."""
+    df = spark.read.parquet(root)
+    top = df.agg(F.max("version")).first()[0]
+    return df.where(F.col("version") == top).drop("version")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import evaluation, hygiene, modelling, operations, scaling, storage, streams
+from cohortlens.plans import evaluation, hygiene, modelling, operations, scaling, storage, streams, validation
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -69,4 +69,6 @@ JOBS: dict[str, Job] = {
     "train_risk_model_grade6": modelling.train_risk_model_grade6,
     "predict_cohort": modelling.predict_cohort,
     "feature_importance": modelling.feature_importance,
+    "max_amplitude_feature": validation.max_amplitude_feature,
+    "writing_features_all_negative": validation.writing_features_all_negative,
 }
