@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlens.functions import nan_to_null, utc_day
 from cohortlens.operators.joins import null_safe_join
@@ -69,39 +64,44 @@ def run_late_deliveries(spark: SparkSession, source: str, checkpoint: str, sink:
 
 
 PUPIL_METHOD = ["sujet", "Organisme", "AnneePrediction", "Precision", "Fiche", "methode"]
-CHANGE_SCHEMA = T.StructType([
-    *[T.StructField(c, T.StringType()) for c in PUPIL_METHOD],
-    T.StructField("old_probability", T.DoubleType()),
-    T.StructField("new_probability", T.DoubleType()),
-])
-LATEST_STATE = T.StructType([
-    T.StructField("scored_at", T.LongType()), T.StructField("score_id", T.LongType()),
-    T.StructField("probability", T.DoubleType()),
-])
 
 
-def _latest_changes(key: tuple[Any, ...], batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keeps one pupil's latest delivery (scored_at, then score_id) and emits the
-    replaced and the new probability when a newer delivery arrives."""
-    old = tuple(state.get) if state.exists else None
-    pdf = pd.concat(list(batches), ignore_index=True)
-    top = pdf.sort_values(["scored_at", "score_id"]).iloc[-1]
-    p = top["PredictionProbabilite"]
-    best = (int(top["scored_at"]), int(top["score_id"]), None if pd.isna(p) else float(p))
-    if old is not None and (old[0], old[1]) >= (best[0], best[1]):
-        return
-    state.update(best)
-    yield pd.DataFrame([[*key, None if old is None else old[2], best[2]]],
-                       columns=CHANGE_SCHEMA.fieldNames())
+def latest_score_changes(stream: DataFrame) -> DataFrame:
+    """Per pupil and method, its deliveries so far, for the micro-batches that brought one.
 
+    Every delivery is tagged with the timestamp of the micro-batch that read
+    it (Spark fixes it per micro-batch and restores it on replay). The
+    streaming aggregate keeps the set of a pupil's distinct deliveries (a
+    handful: the runs that scored that pupil), and in update mode it emits
+    only the pupils that received deliveries in the current micro-batch.
+    """
+    d = F.struct(F.unix_micros("scored_at").alias("t"), F.col("score_id").alias("id"),
+                 nan_to_null("PredictionProbabilite").alias("p"),
+                 F.unix_micros(F.current_timestamp()).alias("a"))
+    return stream.select(*PUPIL_METHOD, d.alias("d")).groupBy(*PUPIL_METHOD).agg(
+        F.collect_set("d").alias("deliveries"))
 
-def latest_score_changes(stream: DataFrame) -> DataFrame:
-    """Per pupil and method, the change of its latest score in each micro-batch."""
-    prepared = stream.select(*PUPIL_METHOD, "score_id", F.unix_micros("scored_at").alias("scored_at"),
-                             "PredictionProbabilite")
-    return prepared.groupBy(*PUPIL_METHOD).applyInPandasWithState(
-        _latest_changes, CHANGE_SCHEMA, LATEST_STATE, "append", GroupStateTimeout.NoTimeout)
+
+def changes_of_batch(updated: DataFrame) -> DataFrame:
+    """The replaced and the new latest probability of each updated pupil.
+
+    The latest delivery is the one with the latest scored_at, then the highest
+    score id; the replaced one is the latest among deliveries that arrived in
+    earlier micro-batches. Pupils whose latest did not change (a copy of a
+    known delivery, or an older run arriving late) are dropped.
+    """
+    ds = F.col("deliveries")
+    now = F.array_max(F.transform(ds, lambda x: x["a"]))
+
+    def order(x):
+        return F.struct(x["t"].alias("t"), x["id"].alias("id"), x["p"].alias("p"))
+
+    new = F.array_max(F.transform(ds, order))
+    old = F.array_max(F.transform(F.filter(ds, lambda x: x["a"] < now), order))
+    out = updated.select(*PUPIL_METHOD, new.alias("_new"), old.alias("_old"))
+    out = out.where(F.col("_old").isNull() | (F.col("_new") != F.col("_old")))
+    return out.select(*PUPIL_METHOD, F.col("_old.p").alias("old_probability"),
+                      F.col("_new.p").alias("new_probability"))
 
 
 COUNT_KEY = ["methode", "Organisme", "AnneePrediction", "Precision"]
@@ -130,9 +130,9 @@ def run_score_confusion(spark: SparkSession, source: str, labels: DataFrame, che
                         files_per_batch: int | None = None) -> DataFrame:
     """Running confusion counts per method and cohort over the latest score of each pupil.
 
-    The state store keeps each pupil's latest delivery; a micro-batch emits
-    only the pupils whose latest score changed, and the counts move by the
-    difference. Counts of micro-batch e are the snapshot of the previous
+    The state store keeps each pupil's distinct deliveries; a micro-batch
+    emits only the pupils it brought deliveries for, and the counts move by
+    the difference between their replaced and their new latest score. Counts of micro-batch e are the snapshot of the previous
     micro-batch plus that difference, so a replayed micro-batch gives the
     same snapshot again. ``labels`` is (sujet, cohort keys, Fiche, label)
     with one label per pupil.
@@ -140,14 +140,14 @@ def run_score_confusion(spark: SparkSession, source: str, labels: DataFrame, che
     changes = latest_score_changes(score_stream(spark, source, glob, files_per_batch))
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        delta = _cell_changes(batch, labels, threshold)
+        delta = _cell_changes(changes_of_batch(batch), labels, threshold)
         prev = snapshots.previous_snapshot(spark, sink, epoch)
         if prev is not None:
             delta = delta.unionByName(prev).groupBy(*COUNT_KEY).agg(
                 *[F.sum(c).cast("long").alias(c) for c in ("tn", "fp", "fn", "tp")])
         snapshots.write_snapshot(delta, sink, epoch)
 
-    q = (changes.writeStream.outputMode("append").foreachBatch(per_batch)
+    q = (changes.writeStream.outputMode("update").foreachBatch(per_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return snapshots.latest_snapshot(spark, sink)
