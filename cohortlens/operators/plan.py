@@ -106,3 +106,27 @@ def latest_plan(spark, root: str) -> DataFrame:
     df = spark.read.parquet(root)
     top = df.agg(F.max("version")).first()[0]
     return df.where(F.col("version") == top).drop("version")
+
+
+# Plan key columns and the cohort columns of the pupil tables they name.
+PLAN_TO_COHORT = {"no_organisme": "Organisme", "prediction_pour_annee": "AnneePrediction",
+                  "prediction_numero": "Precision"}
+
+
+def pending_rows(df: DataFrame, plan: DataFrame, stage: str, subject: str,
+                 imputation: bool = False) -> DataFrame:
+    """Rows of ``df`` whose cohort still needs ``stage`` ('ingest' or 'train') for ``subject``.
+
+    The pending cohorts are a small aggregate of the plan; a semi join keeps
+    the data rows of those cohorts, so finished cohorts are never processed again.
+    """
+    if stage == "ingest":
+        todo = pending_ingest(plan)
+    elif stage == "train":
+        col = "eligible_imputation" if imputation else "eligible_normal"
+        todo = pending_train(plan).where(F.col(col))
+    else:
+        raise ValueError("stage is 'ingest' or 'train'")
+    keys = todo.where(F.col("sujet") == subject).select(
+        *[F.col(k).alias(v) for k, v in PLAN_TO_COHORT.items()])
+    return df.join(keys, list(PLAN_TO_COHORT.values()), "left_semi")

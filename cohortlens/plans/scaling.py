@@ -18,7 +18,7 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "pupils_g4").dropDuplicates().where(F.col(S.DATASET_KIND).isNull())
 
 
-def test_rows(spark: SparkSession, root: str) -> DataFrame:
+def held_out_rows(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "pupils_g4").where(F.col(S.DATASET_KIND) == S.KIND_TEST)
 
 
@@ -40,11 +40,11 @@ def approx_scaler_fit(spark: SparkSession, root: str) -> DataFrame:
 def apply_robust_scaler(spark: SparkSession, root: str) -> DataFrame:
     """Test rows scaled with their cohort's parameters; pupil and cohort keys first."""
     params = fit_robust_scaler(spark, root)
-    return scaling.apply_scaler(test_rows(spark, root), params, FEATURES, COHORT, ["Fiche", *COHORT])
+    return scaling.apply_scaler(held_out_rows(spark, root), params, FEATURES, COHORT, ["Fiche", *COHORT])
 
 
 def invert_robust_scaler(spark: SparkSession, root: str) -> DataFrame:
     """The scaled test rows brought back to raw marks and counts."""
     params = fit_robust_scaler(spark, root)
-    scaled = scaling.apply_scaler(test_rows(spark, root), params, FEATURES, COHORT, ["Fiche", *COHORT])
+    scaled = scaling.apply_scaler(held_out_rows(spark, root), params, FEATURES, COHORT, ["Fiche", *COHORT])
     return scaling.invert_scaler(scaled, params, FEATURES, COHORT, ["Fiche", *COHORT])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import schemas as S
 from cohortlens.operators import scaling
-from cohortlens.plans.scaling import test_rows, training_rows
+from cohortlens.plans.scaling import held_out_rows, training_rows
 
 COHORT = S.COHORT
 
@@ -16,7 +16,7 @@ GRADE4_WRITING = ["ResultatFinal3eEcrire", "RESULTAT_ECRITURE_ETAPE_1_4E_ANNEE",
 
 def _scaled_test_rows(spark: SparkSession, root: str, features: list[str]) -> DataFrame:
     params = scaling.fit_scaler(training_rows(spark, root), features, COHORT)
-    return scaling.apply_scaler(test_rows(spark, root), params, features, COHORT, [*COHORT])
+    return scaling.apply_scaler(held_out_rows(spark, root), params, features, COHORT, [*COHORT])
 
 
 def max_amplitude_feature(spark: SparkSession, root: str) -> DataFrame:

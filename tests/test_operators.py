@@ -188,3 +188,16 @@ def test_average_precision_small(spark):
     assert got["a"].average_precision == pytest.approx(0.5 * 1.0 + 0.5 * 0.5)
     assert got["a"].pr_auc == pytest.approx(0.5 * (1 + 1) / 2 + 0.5 * (0.5 + 0.5) / 2)
     assert got["b"].average_precision is None and got["b"].n_pos == 0
+
+
+def test_pending_rows_keep_only_pending_cohorts(spark):
+    rows = [("ERE4P", str(k), "2020", "0", a, b, c) for k, (a, b, c) in enumerate(PLAN)]
+    plan = spark.createDataFrame(rows, "sujet string, no_organisme string, prediction_pour_annee string, "
+                                       "prediction_numero string, IN_est_fait string, IN_code_sortie string, TP_est_fait string")
+    data = spark.createDataFrame([(str(k), "2020", "0", k) for k in range(6)],
+                                 "Organisme string, AnneePrediction string, Precision string, v int")
+    got = {r.Organisme for r in P.pending_rows(data, plan, "train", "ERE4P").collect()}
+    assert got == {"1", "4"}
+    got = {r.Organisme for r in P.pending_rows(data, plan, "ingest", "ERE4P").collect()}
+    assert got == {"0", "4"}
+    assert P.pending_rows(data, plan, "ingest", "ERE6P").count() == 0
