@@ -17,7 +17,7 @@ from cohortlens import schemas as S
 from cohortlens.operators import cleaning, scaling
 from cohortlens.operators.joins import null_safe_join
 from cohortlens.plans.scaling import training_rows
-from cohortlens.session import new_run_dir
+from cohortlens.session import cut_lineage, new_run_dir
 from cohortlens.sources import csv as C
 from cohortlens.sources import datasets, params, results
 from cohortlens.sources.tables import load
@@ -54,7 +54,8 @@ def ingest_cohort_files(spark: SparkSession, files_root: str, store_root: str,
     glob = f"{subject}_*_raw.csv"
     typed = C.read_typed_csv(spark, files_root, schema, recursive=True, glob=glob)
     keys = C.file_keys(F.col("_file_name"))
-    typed = typed.withColumns({f"_f_{k}": keys[k] for k in COHORT})
+    # parsed once: the per-file counts, the versions and the write all read it
+    typed = cut_lineage(typed.withColumns({f"_f_{k}": keys[k] for k in COHORT}))
     per_file = typed.groupBy("_file_path", *[f"_f_{k}" for k in COHORT]).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("_rejected")).alias("n_rejected"))
     accepted = cleaning.nan_to_null(typed.where(~F.col("_rejected")).select(
