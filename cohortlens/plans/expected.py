@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, for DuckDB over the same tables as views.
+"""Expected-result SQL of the jobs, for DuckDB over the same tables as views.
 
 Each job whose result SQL can state has a file ``sql/<job>.sql``; the tests
 compare the job's output with it. A file may use another one as a subquery
