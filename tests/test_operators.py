@@ -201,3 +201,25 @@ def test_pending_rows_keep_only_pending_cohorts(spark):
     got = {r.Organisme for r in P.pending_rows(data, plan, "ingest", "ERE4P").collect()}
     assert got == {"0", "4"}
     assert P.pending_rows(data, plan, "ingest", "ERE6P").count() == 0
+
+
+def test_require_no_nulls_fails_the_job(spark):
+    from pyspark.errors import PySparkException
+
+    from cohortlens.operators.cleaning import require_no_nulls
+
+    ok = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double")
+    assert require_no_nulls(ok, ["v"]).count() == 2
+    bad = spark.createDataFrame([("a", 1.0), ("b", NAN)], "k string, v double")
+    with pytest.raises(Exception) as err:
+        require_no_nulls(bad, ["v"]).select("k").collect()
+    assert isinstance(err.value, (PySparkException, Exception))
+    assert "null value in a checked column" in str(err.value)
+
+
+def test_conform_rejects_missing_columns_before_running(spark):
+    from cohortlens.operators.cleaning import conform
+
+    df = spark.createDataFrame([("a",)], "IdClient string")
+    with pytest.raises(ValueError):
+        conform(df, S.GRADE6_RESULT_SCHEMA)
