@@ -15,7 +15,6 @@ from cohortlens import schemas as S
 from cohortlens.functions import band, classify, nan_to_null, safe_percent
 from cohortlens.operators import metrics as M
 from cohortlens.operators import zones as Z
-from cohortlens.operators.joins import null_safe_join
 from cohortlens.sources.tables import load
 
 COHORT = S.COHORT

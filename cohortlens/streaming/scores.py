@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions import nan_to_null, utc_day
-from cohortlens.operators.joins import null_safe_join
 from cohortlens.streaming import snapshots
 
 SCORE_SCHEMA = T.StructType([
