@@ -63,6 +63,7 @@ JOBS: dict[str, Job] = {
     "save_scaler_params": storage.save_scaler_params,
     "write_predictions_table": storage.write_predictions_table,
     "write_grade4_results_legacy": storage.write_grade4_results_legacy,
+    "split_train_test": storage.split_train_test,
     "late_score_deliveries": streams.late_score_deliveries,
     "score_stream_confusion": streams.score_stream_confusion,
     "train_risk_model": modelling.train_risk_model,

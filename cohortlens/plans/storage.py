@@ -116,3 +116,36 @@ def write_grade4_results_legacy(spark: SparkSession, root: str, table_root: str
     target = table_root or new_run_dir(spark, "results_grade4_legacy")
     results.append_batch(legacy, target, batch_id, GRADE4_LEGACY_SCHEMA)
     return results.read_results(spark, target, GRADE4_LEGACY_SCHEMA)
+
+
+def split_rows(df: DataFrame, marks: dict[str, str]) -> DataFrame:
+    """Each labelled row with the splits it belongs to, one row per split.
+
+    train: labelled history rows; test: labelled test rows (staging included);
+    subset_train and subset_test: those rows of train and test that have the
+    writing mark of their cohort's moment; subset_test_fairness: test rows
+    whose sensitive attributes are all known. Rows without a 0/1 label are in
+    no split.
+    """
+    from cohortlens.functions import nan_to_null
+
+    labelled = nan_to_null(S.LABEL).isin(0.0, 1.0)
+    kind = F.col(S.DATASET_KIND)
+    train = labelled & kind.isNull()
+    test = labelled & kind.isin(S.KIND_TEST, S.KIND_STAGING_TEST)
+    mark = F.coalesce(*[F.when(F.col("Precision") == m, nan_to_null(c)) for m, c in marks.items()]).isNotNull()
+    known = F.lit(True)
+    for a in S.FAIRNESS_REFERENCE:
+        known = known & F.col(a).isNotNull()
+    names = F.array(F.when(train, F.lit("train")), F.when(test, F.lit("test")),
+                    F.when(train & mark, F.lit("subset_train")), F.when(test & mark, F.lit("subset_test")),
+                    F.when(test & known, F.lit("subset_test_fairness")))
+    return df.withColumn("split", F.explode(F.filter(names, lambda x: x.isNotNull())))
+
+
+def split_train_test(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Splits every grade 4 cohort's rows into train, test and the subset and
+    fairness subsets, and stores each split as a new 'prepared' version."""
+    store = store_root or new_run_dir(spark, "splits")
+    rows = split_rows(load(spark, root, "pupils_g4"), S.GRADE4_MOMENT_MARKS)
+    return datasets.write_version(rows, store, "prepared", None, COHORT)

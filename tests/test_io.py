@@ -127,3 +127,22 @@ def test_incoming_files_ingested_once(spark, tmp_path):
     assert got == [("1", "2020", "0", 2), ("2", "2020", "1", 1)]
     stored = spark.read.parquet(str(tmp_path / "raw"))
     assert stored.count() == 2
+
+
+def test_splits_are_versioned_per_cohort_and_split(spark, tmp_path):
+    from cohortlens.plans import storage
+
+    root = data_dir("0.001")
+    store = str(tmp_path / "splits")
+    first = storage.split_train_test(spark, root, store)
+    second = storage.split_train_test(spark, root, store)
+    assert {r.version for r in first.collect()} == {1} and {r.version for r in second.collect()} == {2}
+    df = load(spark, root, "pupils_g4")
+    lab = F.col("IndEchecEcritureExamen").isin(0.0, 1.0) & ~F.isnan("IndEchecEcritureExamen")
+    n_train = df.where(lab & F.col("TypeDataset").isNull()).count()
+    n_test = df.where(lab & F.col("TypeDataset").isin("Test", "StagingTest")).count()
+    totals = {r.split: r.n for r in first.groupBy("split").agg(F.sum("n_rows").alias("n")).collect()}
+    assert totals["train"] == n_train and totals["test"] == n_test
+    assert totals["subset_train"] <= n_train and totals["subset_test_fairness"] <= n_test
+    latest = datasets.read_latest(spark, store, S.COHORT)
+    assert latest.count() == sum(totals.values())
