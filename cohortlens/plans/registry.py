@@ -70,6 +70,7 @@ JOBS: dict[str, Job] = {
     "train_risk_model_grade6": modelling.train_risk_model_grade6,
     "predict_cohort": modelling.predict_cohort,
     "feature_importance": modelling.feature_importance,
+    "prepare_features": modelling.prepare_features,
     "max_amplitude_feature": validation.max_amplitude_feature,
     "writing_features_all_negative": validation.writing_features_all_negative,
 }
