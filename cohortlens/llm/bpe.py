@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ SEPARATORS = regex.compile("[\x1c-\x1f]")
 NONE = np.iinfo(np.int64).max
 #: Words of more bytes get a tree of their own.
 SHORT = 64
-KNOWN_CHUNKS = 400_000
+KNOWN_CHUNKS = 300_000
 
 
 def byte_characters() -> list[str]:
@@ -178,10 +179,11 @@ class WordBPE:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > KNOWN_CHUNKS:
-            self.known.clear()
         split = [regex.split(r"\s+", t) if SEPARATORS.search(t) else t.split() for t in texts]
-        if new := [*{c for chunks in split for c in chunks}.difference(self.known)]:
+        used = {c for chunks in split for c in chunks}
+        if len(self.known) > KNOWN_CHUNKS:  # go on with those in use
+            self.known = {c: self.known[c] for c in used if c in self.known}
+        if new := [*used.difference(self.known)]:
             self.learn(new)
         known = self.known
         return [b"".join([known[c] for c in chunks]) for chunks in split]
@@ -192,6 +194,12 @@ class WordBPE:
         return " ".join([tokens[n] for n in np.frombuffer(ids, "<u4").tolist()])
 
 
+@lru_cache(maxsize=1)
+def shared_coder(tokenizer: str) -> WordBPE:
+    """One coder for all tasks of a worker process, so that they share what it has learned."""
+    return WordBPE(tokenizer)
+
+
 def _mapped(df: DataFrame, tokenizer_path: str, column: str, new: str, kind: T.DataType, work) -> DataFrame:
     if new in df.columns:
         raise ValueError(f"the table already has a column {new}")
@@ -203,7 +211,7 @@ def _mapped(df: DataFrame, tokenizer_path: str, column: str, new: str, kind: T.D
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = None
         for batch in bounded(batches):
-            coder = coder or WordBPE(tokenizer.value)
+            coder = coder or shared_coder(tokenizer.value)
             made = pa.array(work(coder, batch.column(place).to_pylist()), arrow)
             yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, new])
 

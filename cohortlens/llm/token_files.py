@@ -13,6 +13,8 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cohortlens.llm.bpe import byte_characters
 from cohortlens.llm.common import bounded, stored
 from cohortlens.session import new_run_dir
 
@@ -29,7 +32,7 @@ from cohortlens.session import new_run_dir
 WHITE_SPACE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 #: Byte-level vocabularies never join a character to white space after it, so a text can be encoded piece by piece.
 PIECE = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
-KNOWN_PIECES = 200_000
+KNOWN_PIECES = 300_000
 SEQUENCES_PER_BATCH = 256
 
 
@@ -41,27 +44,47 @@ class PieceEncoder:
     """
 
     def __init__(self, tokenizer: str, dtype: np.dtype):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer), dtype
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model, self.characters = self.tokenizer.model, dict(enumerate(byte_characters()))
         self.known: dict[str, bytes] = {}
 
-    def _encoded(self, texts: list[str]) -> Iterator[bytes]:
-        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(encoding.ids, self.dtype).tobytes()
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encodes new pieces. Punctuation after a letter always has tokens of its own, so the same word
+        with and without it is encoded once."""
+        ends = {p: len(p.rstrip(punctuation)) for p in pieces}
+        cut = {p: (p[:n], p[n:]) for p, n in ends.items() if 0 < n < len(p) and p[n - 1].isalpha()}
+        new = pieces.difference(cut).union(*zip(*cut.values(), strict=True)).difference(self.known)
+        for piece in new:
+            # A word, with a space before it or not, is never split further: it goes to the model at once.
+            if piece[piece[0] == " " :].isalpha():
+                tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.characters))
+                self.known[piece] = np.array([t.id for t in tokens], self.dtype).tobytes()
+            else:
+                self.known[piece] = self._encoded(piece)
+        self.known.update((p, self.known[word] + self.known[mark]) for p, (word, mark) in cut.items())
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as the bytes of an array of ``dtype``."""
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
+        split = [None if any(token in text for token in self.added) else PIECE.findall(text) for text in texts]
+        pieces = {p for found in split for p in found or ()}
+        if len(self.known) > KNOWN_PIECES:  # go on with those in use
+            self.known = {p: self.known[p] for p in pieces if p in self.known}
+        if new := pieces.difference(self.known):
+            self._learn(new)
         known = self.known
-        for text in texts:
-            if any(token in text for token in self.added):
-                yield from self._encoded([text])
-                continue
-            pieces = PIECE.findall(text)
-            if new := [p for p in set(pieces) if p not in known]:
-                known.update(zip(new, self._encoded(new), strict=True))
-            yield b"".join([known[p] for p in pieces])
+        for text, found in zip(texts, split, strict=True):
+            yield self._encoded(text) if found is None else b"".join([known[p] for p in found])
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str, dtype: np.dtype) -> PieceEncoder:
+    """One encoder for all tasks of a worker process, so that they share what it has learned."""
+    return PieceEncoder(tokenizer, dtype)
 
 
 def schema(length: int, dtype: np.dtype, id_type: pa.DataType) -> pa.Schema:
@@ -184,7 +207,7 @@ def write(df: DataFrame, tokenizer_path: str, end_id: int, id_column: str = "doc
         encoder, writer, n = None, None, 0
         path = f"{folder}/{uuid.uuid4().hex}.arrow"
         for batch in bounded(batches):
-            encoder = encoder or PieceEncoder(tokenizer.value, dtype)
+            encoder = encoder or shared_encoder(tokenizer.value, dtype)
             writer = writer or _Writer(path, length, dtype, batch.schema.field(0).type)
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for name, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts), strict=True):
