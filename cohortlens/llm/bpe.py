@@ -30,7 +30,7 @@ SEPARATORS = regex.compile("[\x1c-\x1f]")
 NONE = np.iinfo(np.int64).max
 #: Words of more bytes get a tree of their own.
 SHORT = 64
-KNOWN_CHUNKS = 300_000
+KNOWN_CHUNKS = 200_000
 
 
 def byte_characters() -> list[str]:
