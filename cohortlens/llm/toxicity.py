@@ -155,7 +155,8 @@ def fit(documents: DataFrame, labels: DataFrame, learn_from: Column | None = Non
     known = known.groupBy(F.col(id_column).alias("id")).agg(F.max(F.col(toxic_column).cast("int")).alias("toxic"))
     texts = documents.where(learn_from if learn_from is not None else F.lit(True))
     texts = texts.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    counted = count_grams(texts.join(known, "id"), "text", "toxic").toArrow()
+    # Labels grow with the documents, so both are shuffled by id, whatever the size.
+    counted = count_grams(texts.join(known.hint("merge"), "id"), "text", "toxic").toArrow()
     counts = np.zeros((2, GRAMS), np.int64)
     for row, name in zip(counts, ("ordinary", "toxic"), strict=True):
         row[counted.column("gram").to_numpy()] = counted.column(name).to_numpy()
