@@ -12,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,14 +84,20 @@ def fingerprint(df: DataFrame, text_column: str = "text", fingerprint_column: st
     return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(fingerprint_column, T.StringType())]))
 
 
-def likeness(a: str | Column, b: str | Column) -> Column:
-    """Estimated share of common phrases of two fingerprinted texts, from 0 to 1: the share of equal slots
-    among those that either text fills. 1 for two empty texts, null if a fingerprint is null."""
-    a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
-    slots = F.sequence(F.lit(1), F.lit(2 * SLOTS - 1), F.lit(2))
-    pair = lambda x, at: F.substring(x, at, F.lit(2))
-    filled = F.size(F.filter(slots, lambda at: (pair(a, at) != "00") | (pair(b, at) != "00")))
-    equal = F.size(F.filter(slots, lambda at: (pair(a, at) == pair(b, at)) & (pair(a, at) != "00")))
+def estimate_likeness(a: list[str], b: list[str]) -> np.ndarray:
+    """Likeness of fingerprints pair by pair: the share of equal slots among those that either text fills."""
+    a, b = (np.frombuffer(bytes.fromhex("".join(x)), np.uint8).reshape(-1, SLOTS) for x in (a, b))
+    filled = ((a > 0) | (b > 0)).sum(axis=1)
+    equal = ((a == b) & (a > 0)).sum(axis=1)
     # Slots of different phrases agree by chance once in 255.
-    share = F.greatest(F.lit(0.0), (equal / filled - 1 / 255) / (1 - 1 / 255))
-    return F.when(a.isNull() | b.isNull(), None).when(filled == 0, 1.0).otherwise(share)
+    share = np.maximum(0, (equal / np.maximum(filled, 1) - 1 / 255) / (1 - 1 / 255))
+    return np.where(filled == 0, 1.0, share)
+
+
+@F.pandas_udf(T.DoubleType())
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Estimated share of common phrases of two fingerprinted texts, from 0 to 1: 1 for two empty texts,
+    null if a fingerprint is null."""
+    out, known = pd.Series(np.nan, a.index), a.notna() & b.notna()
+    out[known] = estimate_likeness(a[known].tolist(), b[known].tolist())
+    return out.astype(object).where(known, None)
