@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cohortlens import schemas as S
 from cohortlens.functions import prediction_dates
-from cohortlens.operators.joins import broadcast_if_small
 
 
 def with_default_dates(config: DataFrame, year: str = "Annee") -> DataFrame:
@@ -25,18 +24,13 @@ def with_default_dates(config: DataFrame, year: str = "Annee") -> DataFrame:
 def attach_config(cohorts: DataFrame, config: DataFrame, client: str = "IdClient",
                   year: str = "AnneePrediction") -> DataFrame:
     """Each cohort's configuration for its client and year (exact text match), or
-    the defaults flagged ``is_default``; several matching rows give several rows.
-
-    The configuration table does not grow with the data; it is broadcast
-    after a check of its row count.
-    """
+    the defaults flagged ``is_default``; several matching rows give several rows."""
     cfg = config.select(
         F.col("IdClient").alias("_cfg_client"), F.col("Annee").alias("_cfg_year"),
         F.col("CutOffPrediction").alias("_cut"), F.col("ScoreFNR").alias("_fnr"),
         F.col("ScoreTPE").alias("_tpe"), F.col("DatePrevu1erePrediction").alias("_d1"),
         F.col("DatePrevu2ePrediction").alias("_d2"), F.col("DatePrevu3ePrediction").alias("_d3"),
         F.lit(True).alias("_matched"))
-    cfg = broadcast_if_small(cfg)
     joined = cohorts.join(cfg, (F.col(client) == F.col("_cfg_client")) & (F.col(year) == F.col("_cfg_year")), "left")
     is_default = F.col("_matched").isNull()
     d1, d2, d3 = prediction_dates(year)
@@ -61,7 +55,7 @@ def config_coverage(pairs: DataFrame, config: DataFrame, client: str = "IdClient
     per_row = config.groupBy(*config.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_row.groupBy(F.col("IdClient").alias("_cfg_client"), F.col("Annee").alias("_cfg_year")).agg(
         F.sum("_n").alias("n_config_rows"), F.count(F.lit(1)).alias("_versions"))
-    joined = pairs.join(broadcast_if_small(per_key), (F.col(client) == F.col("_cfg_client")) & (F.col(year) == F.col("_cfg_year")), "left")
+    joined = pairs.join(per_key, (F.col(client) == F.col("_cfg_client")) & (F.col(year) == F.col("_cfg_year")), "left")
     n = F.coalesce(F.col("n_config_rows"), F.lit(0)).cast("long")
     status = F.when(n == 0, F.lit("default")).when(F.col("_versions") == 1, F.lit("single")).otherwise(F.lit("conflict"))
     return joined.select(*pairs.columns, n.alias("n_config_rows"), status.alias("status"))

@@ -30,13 +30,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str],
     else:
         keys = [F.col(c) for c in on]
     return joined.select(*keys, *rest_l, *rest_r)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    Meant for tables that are read directly and stay small (configuration):
-    the row count is checked first, and a larger table is joined by a
-    shuffle instead of being sent to every executor.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -45,7 +45,9 @@ def correlation_matrix(df: DataFrame, variables: Sequence[str], by: Sequence[str
     aggs = []
     for k, (a, b) in enumerate(pairs):
         both = vals[a].isNotNull() & vals[b].isNotNull()
-        aggs += [F.count_if(both).alias(f"_n{k}"), F.corr(vals[a], vals[b]).alias(f"_r{k}")]
+        x, y = F.when(both, vals[a]), F.when(both, vals[b])
+        r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        aggs += [F.count_if(both).alias(f"_n{k}"), r.alias(f"_r{k}")]
     wide = df.groupBy(*by).agg(*aggs)
     items = []
     for k, (a, b) in enumerate(pairs):

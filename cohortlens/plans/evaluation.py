@@ -15,6 +15,7 @@ from cohortlens import schemas as S
 from cohortlens.functions import band, classify, nan_to_null, safe_percent
 from cohortlens.operators import metrics as M
 from cohortlens.operators import zones as Z
+from cohortlens.session import new_run_dir
 from cohortlens.sources.tables import load
 
 COHORT = S.COHORT
@@ -104,10 +105,10 @@ def average_precision_by_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_recall_total(spark: SparkSession, root: str) -> DataFrame:
     """Recall over all zones per organisation, plus one grand total row."""
-    rows = _eval_frame(grade4_evaluation_rows(spark, root)).where(F.col("label") == 1)
-    hit = F.col("probability") > 0.5
+    rows = _eval_frame(grade4_evaluation_rows(spark, root))
+    failed = F.col("label") == 1
     out = (rows.rollup("Organisme")
-           .agg(F.count(F.lit(1)).alias("actual"), F.count_if(hit).alias("predicted"),
+           .agg(F.count_if(failed).alias("actual"), F.count_if(failed & (F.col("probability") > 0.5)).alias("predicted"),
                 F.grouping_id("Organisme").alias("_gid")))
     return out.select("Organisme", (F.col("_gid") == 1).alias("is_total"), "actual", "predicted",
                       safe_percent("actual", "predicted").alias("percent"))
@@ -203,8 +204,12 @@ def zone_recall_report(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     return report.select(*COHORT, "zone", "actual", "predicted", "percent"), rejected
 
 
-def zone_recall_report_rows(spark: SparkSession, root: str) -> DataFrame:
-    return zone_recall_report(spark, root)[0]
+def zone_recall_report_rows(spark: SparkSession, root: str, rejected_path: str | None = None) -> DataFrame:
+    """The report; the rejected cohorts are stored as Parquet in ``rejected_path``, by default a new folder
+    ``zone_recall_rejected-...`` of the shared folder."""
+    report, rejected = zone_recall_report(spark, root)
+    rejected.write.parquet(rejected_path or new_run_dir(spark, "zone_recall_rejected"))
+    return report
 
 
 def evaluate_cohorts(rows: DataFrame, marks: dict[str, str], cohorts: DataFrame) -> DataFrame:

@@ -6,12 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import evaluation, hygiene, modelling, operations, scaling, storage, streams, validation
+from cohortlens.plans import evaluation, followup, hygiene, modelling, operations, scaling, storage, streams, validation
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
     "confusion_matrix": evaluation.confusion_matrix,
+    "follow_risk_over_year": followup.follow_risk_over_year,
+    "predict_at_stored_threshold": followup.predict_at_stored_threshold,
+    "prediction_timeliness": followup.prediction_timeliness,
     "binary_metrics": evaluation.binary_metrics,
     "threshold_sweep": evaluation.threshold_sweep,
     "target_bands": evaluation.target_bands,

@@ -51,7 +51,8 @@ def ingest_cohort_files(spark: SparkSession, files_root: str, store_root: str,
     sujet, cohort keys, version, data lines and rejected lines.
     """
     glob = f"{subject}_*_raw.csv"
-    typed = C.read_typed_csv(spark, files_root, schema, recursive=True, glob=glob)
+    named = F.col("_file_name").rlike(C.COHORT_FILE_PATTERN)
+    typed = C.read_typed_csv(spark, files_root, schema, recursive=True, glob=glob).where(named)
     keys = C.file_keys(F.col("_file_name"))
     # parsed once: the per-file counts, the versions and the write all read it
     typed = cut_lineage(typed.withColumns({f"_f_{k}": keys[k] for k in COHORT}))
@@ -60,7 +61,10 @@ def ingest_cohort_files(spark: SparkSession, files_root: str, store_root: str,
     accepted = cleaning.nan_to_null(typed.where(~F.col("_rejected")).select(
         *[F.col(f"_f_{k}").alias(k) if k in COHORT else F.col(k) for k in schema.fieldNames()]))
     written = datasets.write_version(accepted, store_root, "raw", "none", COHORT)
-    per_file = per_file.select(*[F.col(f"_f_{k}").alias(k) for k in COHORT], "n_rows", "n_rejected")
+    # A file with a header alone has no rows to count, but is listed too.
+    listed = C.list_files(spark, files_root, glob).select("file_path", *[C.file_keys(F.col("file_name"))[k].alias(k) for k in COHORT])
+    per_file = (listed.join(per_file.select("_file_path", "n_rows", "n_rejected"), F.col("file_path") == F.col("_file_path"), "left")
+                .select(*COHORT, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_rejected")]))
     out = null_safe_join(per_file, written.select(*COHORT, "version"), COHORT, "left")
     return out.select(F.lit(subject).alias("sujet"), *COHORT,
                       F.coalesce(F.col("version"), F.lit(0)).cast("long").alias("version"),
@@ -96,7 +100,7 @@ def grade6_prediction_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_predictions_table(spark: SparkSession, root: str, table_root: str | None = None,
-                            batch_id: str = "grade6-predictions") -> DataFrame:
+                            batch_id: str | None = None) -> DataFrame:
     """Appends the grade 6 scored rows to the results table (173 columns, NaN as null)."""
     target = table_root or new_run_dir(spark, "results_grade6")
     results.append_batch(grade6_prediction_rows(spark, root), target, batch_id, S.GRADE6_RESULT_SCHEMA)
@@ -109,7 +113,7 @@ GRADE4_LEGACY_SCHEMA = T.StructType([
 
 
 def write_grade4_results_legacy(spark: SparkSession, root: str, table_root: str | None = None,
-                                batch_id: str = "grade4-predictions") -> DataFrame:
+                                batch_id: str | None = None) -> DataFrame:
     """Appends the grade 4 scored rows to the legacy results table (37 columns, legacy names)."""
     rows = load(spark, root, "pupils_g4").where(F.col(S.DATASET_KIND) == S.KIND_PREDICTION)
     legacy = cleaning.rename(cleaning.conform(rows, S.GRADE4_RESULT_SCHEMA), S.GRADE4_LEGACY_NAMES)

@@ -15,12 +15,17 @@ from cohortlens.sources.tables import load
 from cohortlens.streaming import scores as ST
 
 
+def score_table(root: str) -> str:
+    """The table as a pattern: Spark streams a single file only if a pattern names it, and a folder either way."""
+    return os.path.join(root, "{model_scores.parquet}")
+
+
 def late_score_deliveries(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Deliveries, late deliveries and missing receipts per method and scoring day,
     computed by streaming the score table."""
     work = work or new_run_dir(spark, "late_deliveries")
-    return ST.run_late_deliveries(spark, root, os.path.join(work, "checkpoint"),
-                                  os.path.join(work, "counts"), glob="model_scores.parquet")
+    return ST.run_late_deliveries(spark, score_table(root), os.path.join(work, "checkpoint"),
+                                  os.path.join(work, "counts"))
 
 
 def grade4_test_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +39,7 @@ def score_stream_confusion(spark: SparkSession, root: str, work: str | None = No
     """Running confusion counts per method and grade 4 cohort over streamed score deliveries."""
     work = work or new_run_dir(spark, "score_confusion")
     labels = cut_lineage(grade4_test_labels(spark, root))
-    counts = ST.run_score_confusion(spark, root, labels, os.path.join(work, "checkpoint"),
-                                    os.path.join(work, "counts"), glob="model_scores.parquet")
+    counts = ST.run_score_confusion(spark, score_table(root), labels,
+                                    os.path.join(work, "checkpoint"), os.path.join(work, "counts"))
     total = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
     return counts.where(total > 0).select(*ST.COUNT_KEY, "tn", "fp", "fn", "tp")

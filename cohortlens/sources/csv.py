@@ -65,6 +65,9 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, *, recu
             typed.append(src.alias(f.name))
             continue
         val = F.trim(src).try_cast(f.dataType)
+        if isinstance(f.dataType, T.IntegralType):  # 9.0 is how some tools write 9 in a column with gaps
+            number = F.trim(src).try_cast("double")
+            val = F.coalesce(val, F.when(number == F.floor(number), number).try_cast(f.dataType))
         typed.append(val.alias(f.name))
         bad.append(src.isNotNull() & (F.trim(src) != "") & val.isNull())
     rejected = reduce(lambda a, b: a | b, bad, F.lit(False))
@@ -79,5 +82,13 @@ def count_data_lines(spark: SparkSession, root: str, glob: str = COHORT_FILE_GLO
     rows = (_reader(spark, True, glob).option("enforceSchema", True).schema(one).csv(root)
             .select(F.col("_metadata.file_name").alias("file_name"),
                     F.col("_metadata.file_path").alias("file_path")))
-    rows = rows.where(F.col("file_name").rlike(COHORT_FILE_PATTERN))
-    return rows.groupBy("file_path", "file_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    counted = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows"))
+    return list_files(spark, root, glob).join(counted, "file_path", "left").select(
+        "file_path", "file_name", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+
+
+def list_files(spark: SparkSession, root: str, glob: str = COHORT_FILE_GLOB) -> DataFrame:
+    """``file_path`` and ``file_name`` of every file under ``root`` with a cohort file's name; contents aren't read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", glob).load(root)
+             .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name")))
+    return files.where(F.col("file_name").rlike(COHORT_FILE_PATTERN))

@@ -16,10 +16,18 @@ from cohortlens.operators.cleaning import conform, nan_to_null
 BATCH = "batch_id"
 
 
-def append_batch(df: DataFrame, root: str, batch_id: str, schema: T.StructType) -> None:
+def content_id(df: DataFrame) -> str:
+    """An id made from the rows, in any order: equal batches have equal ids, others differ."""
+    n, digest = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{n}-{int(digest or 0) % 2**64:016x}"
+
+
+def append_batch(df: DataFrame, root: str, batch_id: str | None, schema: T.StructType) -> None:
     """Conforms ``df`` to ``schema`` (failing before any write if a column is
-    missing), stores NaN as null and writes it as batch ``batch_id``."""
-    rows = nan_to_null(conform(df, schema)).withColumn(BATCH, F.lit(batch_id))
+    missing), stores NaN as null and writes it as batch ``batch_id``, by
+    default the id of its content."""
+    rows = nan_to_null(conform(df, schema))
+    rows = rows.withColumn(BATCH, F.lit(batch_id or content_id(rows)))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(root))
 

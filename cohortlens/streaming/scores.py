@@ -21,11 +21,9 @@ SCORE_SCHEMA = T.StructType([
 DAY_MICROS = 86_400_000_000
 
 
-def score_stream(spark: SparkSession, source: str, glob: str | None = None,
-                 files_per_batch: int | None = None) -> DataFrame:
+def score_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The deliveries under ``source``: a single Parquet file or a folder of part files."""
     r = spark.readStream.schema(SCORE_SCHEMA)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
     return r.parquet(source)
@@ -48,13 +46,13 @@ def late_deliveries(stream: DataFrame) -> DataFrame:
 
 
 def run_late_deliveries(spark: SparkSession, source: str, checkpoint: str, sink: str,
-                        glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Processes every available delivery and returns the counts table.
 
     The aggregate is small (methods x days), so each micro-batch writes it
     whole as its own snapshot; state and source progress live in ``checkpoint``.
     """
-    counts = late_deliveries(score_stream(spark, source, glob, files_per_batch))
+    counts = late_deliveries(score_stream(spark, source, files_per_batch))
     q = (counts.writeStream.outputMode("complete")
          .foreachBatch(lambda df, epoch: snapshots.write_snapshot(df, sink, epoch))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -125,7 +123,7 @@ def _cell_changes(changes: DataFrame, labels: DataFrame, threshold: float) -> Da
 
 
 def run_score_confusion(spark: SparkSession, source: str, labels: DataFrame, checkpoint: str,
-                        sink: str, threshold: float = 0.5, glob: str | None = None,
+                        sink: str, threshold: float = 0.5,
                         files_per_batch: int | None = None) -> DataFrame:
     """Running confusion counts per method and cohort over the latest score of each pupil.
 
@@ -136,7 +134,7 @@ def run_score_confusion(spark: SparkSession, source: str, labels: DataFrame, che
     same snapshot again. ``labels`` is (sujet, cohort keys, Fiche, label)
     with one label per pupil.
     """
-    changes = latest_score_changes(score_stream(spark, source, glob, files_per_batch))
+    changes = latest_score_changes(score_stream(spark, source, files_per_batch))
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         delta = _cell_changes(changes_of_batch(batch), labels, threshold)
