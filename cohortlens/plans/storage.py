@@ -7,7 +7,6 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,9 +15,10 @@ from cohortlens import schemas as S
 from cohortlens.operators import cleaning, scaling
 from cohortlens.operators.joins import null_safe_join
 from cohortlens.plans.scaling import training_rows
-from cohortlens.session import cut_lineage, new_run_dir
+from cohortlens.session import new_run_dir
 from cohortlens.sources import csv as C
 from cohortlens.sources import datasets, params, results
+from cohortlens.sources.cohort_files import store_files
 from cohortlens.sources.tables import load
 
 COHORT = S.COHORT
@@ -46,29 +46,16 @@ def ingest_cohort_files(spark: SparkSession, files_root: str, store_root: str,
     """Reads every raw cohort file of ``subject`` with the declared schema and stores
     the accepted rows as a new raw version of each cohort.
 
-    Cohort keys come from the file name; a row with a value that does not
-    parse is rejected and counted, not stored. Returns one row per file:
-    sujet, cohort keys, version, data lines and rejected lines.
+    Returns one row per cohort that has a file, empty ones included: sujet,
+    cohort keys, version, data lines and rejected lines.
     """
     glob = f"{subject}_*_raw.csv"
-    named = F.col("_file_name").rlike(C.COHORT_FILE_PATTERN)
-    typed = C.read_typed_csv(spark, files_root, schema, recursive=True, glob=glob).where(named)
-    keys = C.file_keys(F.col("_file_name"))
-    # parsed once: the per-file counts, the versions and the write all read it
-    typed = cut_lineage(typed.withColumns({f"_f_{k}": keys[k] for k in COHORT}))
-    per_file = typed.groupBy("_file_path", *[f"_f_{k}" for k in COHORT]).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("_rejected")).alias("n_rejected"))
-    accepted = cleaning.nan_to_null(typed.where(~F.col("_rejected")).select(
-        *[F.col(f"_f_{k}").alias(k) if k in COHORT else F.col(k) for k in schema.fieldNames()]))
-    written = datasets.write_version(accepted, store_root, "raw", "none", COHORT)
-    # A file with a header alone has no rows to count, but is listed too.
-    listed = C.list_files(spark, files_root, glob).select("file_path", *[C.file_keys(F.col("file_name"))[k].alias(k) for k in COHORT])
-    per_file = (listed.join(per_file.select("_file_path", "n_rows", "n_rejected"), F.col("file_path") == F.col("_file_path"), "left")
-                .select(*COHORT, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_rejected")]))
-    out = null_safe_join(per_file, written.select(*COHORT, "version"), COHORT, "left")
-    return out.select(F.lit(subject).alias("sujet"), *COHORT,
-                      F.coalesce(F.col("version"), F.lit(0)).cast("long").alias("version"),
-                      "n_rows", "n_rejected")
+    counts = store_files(C.read_lines(spark, files_root, recursive=True, glob=glob), store_root, schema)
+    keys = C.file_keys(F.col("file_name"))
+    listed = C.list_files(spark, files_root, glob).select(*[keys[k].alias(k) for k in COHORT]).distinct()
+    out = null_safe_join(listed, counts, COHORT, "left")
+    return out.select(F.lit(subject).alias("sujet"), *COHORT, *[
+        F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("version", "n_rows", "n_rejected")])
 
 
 def register_dataset_version(spark: SparkSession, root: str, stage: str = "raw",
@@ -148,8 +135,22 @@ def split_rows(df: DataFrame, marks: dict[str, str]) -> DataFrame:
 
 
 def split_train_test(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Splits every grade 4 cohort's rows into train, test and the subset and
-    fairness subsets, and stores each split as a new 'prepared' version."""
+    """Splits every cohort's rows of both grades into train, test and the subset and
+    fairness subsets, and stores each split as a new 'prepared' version in its grade's store."""
     store = store_root or new_run_dir(spark, "splits")
-    rows = split_rows(load(spark, root, "pupils_g4"), S.GRADE4_MOMENT_MARKS)
-    return datasets.write_version(rows, store, "prepared", None, COHORT)
+    written = []
+    for subject, table, marks in ((S.GRADE4, "pupils_g4", S.GRADE4_MOMENT_MARKS), (S.GRADE6, "pupils_g6", S.GRADE6_MOMENT_MARKS)):
+        rows = split_rows(load(spark, root, table), marks)
+        summary = datasets.write_version(rows, datasets.dataset_root(store, subject), "prepared", None, COHORT)
+        written.append(summary.select(F.lit(subject).alias("sujet"), "*"))
+    return written[0].unionByName(written[1])
+
+
+def infer_raw_types(spark: SparkSession, files_root: str, schema: T.StructType = S.GRADE4_SCHEMA,
+                    subject: str = S.GRADE4) -> DataFrame:
+    """The type that the values of each column of the raw cohort files suggest, beside the declared one."""
+    declared = F.create_map(*[F.lit(x) for f in schema.fields for x in (f.name, f.dataType.simpleString())])
+    found = C.inferred_types(C.read_lines(spark, files_root, recursive=True, glob=f"{subject}_*_raw.csv"))
+    return found.withColumn("declared_type", declared[F.col("column_name")]).select(
+        "column_name", "n_values", "inferred_type", "declared_type",
+        (F.col("inferred_type") == F.col("declared_type")).alias("agrees"), "loses_zeros")

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.session import cut_lineage
+
 # Cohort file names: {subject}_{organisation}_{year}_{moment}_{kind}.csv, and
 # prediction files {subject}_{method}_{organisation}_{year}_{moment}_prediction.csv.
 # Groups: 1 subject, 2 method (prediction files only), 3 organisation, 4 year,
@@ -33,46 +35,119 @@ def _reader(spark: SparkSession, recursive: bool, glob: str | None):
     return r
 
 
-def header_of(spark: SparkSession, path: str, recursive: bool = False, glob: str | None = None) -> list[str]:
-    """Column names from the header line (only the first line is read)."""
-    return _reader(spark, recursive, glob).csv(path).columns
+def lines_of(source: DataFrame) -> DataFrame:
+    """The non-empty text lines of a read or stream of text files, with the file each comes from."""
+    return source.select(
+        "value", F.col("_metadata.file_name").alias("_file_name"), F.col("_metadata.file_path").alias("_file_path"),
+        F.col("_metadata.file_block_start").alias("_block_start")).where(F.trim("value") != "")
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, *, recursive: bool = False,
-                   glob: str | None = None, header: list[str] | None = None) -> DataFrame:
-    """Reads delimited files with a header and types each column by its header name.
-
-    Every field is read as text and then cast with ``try_cast`` to the type the
-    schema declares for that name, so column order in the file does not
-    matter and text keeps leading zeros. A non-empty value that does not
-    parse becomes null and sets ``_rejected``; empty fields are null. Files of
-    one read must share a header: Spark checks each file's header against it
-    and fails on a mismatch. Adds ``_file_name`` and ``_file_path``.
+def read_lines(spark: SparkSession, path: str, recursive: bool = False, glob: str | None = None) -> DataFrame:
+    r = spark.read.option("recursiveFileLookup", recursive)
+    if glob:
+        r = r.option("pathGlobFilter", glob)
+    return lines_of(r.text(path))
+
+
+def _fields(line: str, width: int) -> Column:
+    return F.from_csv(line, ", ".join(f"_c{k} STRING" for k in range(width)))
+
+
+def _in_order(parsed: str, width: int) -> Column:
+    return F.array(*[F.col(f"{parsed}._c{k}") for k in range(width)])
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file: its header line, the column ``names`` in it and the number of data lines.
+
+    Rows of one block of a file keep their order within a task, so the header
+    is the line of smallest row number in the file's first block. The table is
+    small and read several times, so its lineage is cut.
+    """
+    first = F.when(F.col("_block_start") == 0, F.monotonically_increasing_id())
+    headers = cut_lineage(lines.withColumn("_row", first).groupBy("_file_path", "_file_name").agg(
+        F.min_by("value", "_row").alias("_header"), (F.count(F.lit(1)) - 1).alias("n_rows")))
+    width = headers.agg(F.max(F.size(F.split("_header", ",")))).first()[0] or 1
+    parsed = headers.withColumn("_names", _fields("_header", width))
+    return parsed.withColumn("_names", F.filter(_in_order("_names", width), lambda x: x.isNotNull()))
+
+
+def values_by_name(lines: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
+    """Every data line with the text of the columns ``names``, whatever their order in its file.
+
+    Where each column stands is worked out once per file. A column that a file
+    lacks is null there; a line that repeats the header isn't data.
     """
-    names = header if header is not None else header_of(spark, path, recursive, glob)
-    text = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    raw = (_reader(spark, recursive, glob).option("enforceSchema", False).schema(text).csv(path)
-           .select("*", F.col("_metadata.file_name").alias("_file_name"),
-                   F.col("_metadata.file_path").alias("_file_path")))
-    declared = {f.name: f.dataType for f in schema.fields}
-    missing = [f.name for f in schema.fields if f.name not in names]
-    if missing:
-        raise ValueError(f"files lack declared columns: {', '.join(missing)}")
+    width = headers.agg(F.max(F.size("_names"))).first()[0] or 1
+    places = headers.select("_file_path", "_header", F.transform(
+        F.array(*map(F.lit, names)), lambda n: F.array_position("_names", n).cast("int") - 1).alias("_places"))
+    rows = lines.join(places, "_file_path").where(F.col("value") != F.col("_header"))
+    rows = rows.withColumn("_parsed", _fields("value", width)).withColumn("_values", _in_order("_parsed", width))
+    return rows.select(*[F.get("_values", F.col("_places")[k]).alias(n) for k, n in enumerate(names)],
+                       "_file_name", "_file_path")
+
+
+def typed_rows(lines: DataFrame, headers: DataFrame, schema: T.StructType) -> DataFrame:
+    """Data lines with each column cast to the type that ``schema`` declares for its name.
+
+    Text keeps leading zeros. A non-empty value that does not parse becomes
+    null and sets ``_rejected``; empty fields are null. Fails if a file lacks a
+    declared column. Adds ``_file_name`` and ``_file_path``.
+    """
+    names = schema.fieldNames()
+    lacking = headers.select("_file_name", F.array_except(F.array(*map(F.lit, names)), "_names").alias("missing"))
+    lacking = lacking.where(F.size("missing") > 0).first()
+    if lacking:
+        raise ValueError(f"{lacking['_file_name']} lacks declared columns: {', '.join(lacking['missing'])}")
     typed, bad = [], []
     for f in schema.fields:
         src = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
-            typed.append(src.alias(f.name))
+            typed.append(src)
             continue
         val = F.trim(src).try_cast(f.dataType)
         if isinstance(f.dataType, T.IntegralType):  # 9.0 is how some tools write 9 in a column with gaps
             number = F.trim(src).try_cast("double")
             val = F.coalesce(val, F.when(number == F.floor(number), number).try_cast(f.dataType))
         typed.append(val.alias(f.name))
-        bad.append(src.isNotNull() & (F.trim(src) != "") & val.isNull())
-    rejected = reduce(lambda a, b: a | b, bad, F.lit(False))
-    extra = [F.col(n) for n in names if n not in declared]
-    return raw.select(*typed, *extra, rejected.alias("_rejected"), "_file_name", "_file_path")
+        bad.append((F.trim(src) != "") & val.isNull())
+    rejected = reduce(lambda a, b: a | b, [F.coalesce(b, F.lit(False)) for b in bad], F.lit(False))
+    return values_by_name(lines, headers, names).select(*typed, rejected.alias("_rejected"), "_file_name", "_file_path")
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, *, recursive: bool = False,
+                   glob: str | None = None) -> DataFrame:
+    """Delimited files with a header, typed by header name; the column order may differ between files."""
+    lines = read_lines(spark, path, recursive, glob)
+    return typed_rows(lines, file_headers(lines), schema)
+
+
+INTEGER = r"^-?[0-9]+$"
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def inferred_types(lines: DataFrame) -> DataFrame:
+    """For each column of the files: its non-empty values, the narrowest of bigint, double and
+    string that holds them all, and whether that type would lose leading zeros.
+
+    One pass over the lines counts the values of each kind for all columns at
+    once. White space isn't trimmed, so ' 1' is text; a column without values
+    has no type.
+    """
+    headers = file_headers(lines)
+    names = sorted(r[0] for r in headers.select(F.explode("_names")).distinct().collect())
+
+    def counts(c: str) -> Column:
+        v = F.nullif(F.col(f"`{c}`"), F.lit(""))
+        whole = v.rlike(INTEGER) & v.try_cast("bigint").isNotNull()
+        return F.struct(F.lit(c).alias("column_name"), F.count(v).alias("n_values"), F.count_if(whole).alias("whole"),
+                        F.count_if(v.rlike(DECIMAL)).alias("decimal"), F.count_if(v.rlike("^0[0-9]")).alias("zeros"))
+
+    per_column = values_by_name(lines, headers, names).agg(F.array(*map(counts, names)).alias("c")).select(F.inline("c"))
+    n = F.col("n_values")
+    kind = F.when(n == 0, None).when(F.col("whole") == n, "bigint").when(F.col("decimal") == n, "double").otherwise("string")
+    return per_column.select("column_name", "n_values", kind.alias("inferred_type"),
+                             (F.coalesce(kind != "string", F.lit(False)) & (F.col("zeros") > 0)).alias("loses_zeros"))
 
 
 def count_data_lines(spark: SparkSession, root: str, glob: str = COHORT_FILE_GLOB) -> DataFrame:

@@ -2,87 +2,56 @@
 
 The file stream source records every file it has handed to a micro-batch in
 the checkpoint, so after a stop only new files are read. Each micro-batch
-writes its typed accepted rows and its per-file counts as partitions named
-by the micro-batch, replaced if the micro-batch is replayed.
+stores its rows once under its own name, so a replayed micro-batch adds none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens import schemas as S
-from cohortlens.operators.cleaning import nan_to_null
-from cohortlens.sources import csv as C
+from cohortlens.sources.cohort_files import store_files
+from cohortlens.sources.csv import lines_of
 
 BATCH = "ingest_batch"
 
 
-def _typed(batch: DataFrame, schema: T.StructType, header: Sequence[str]) -> DataFrame:
-    casts, bad = [], F.lit(False)
-    for f in schema.fields:
-        src = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            casts.append(src.alias(f.name))
-            continue
-        val = F.trim(src).try_cast(f.dataType)
-        casts.append(val.alias(f.name))
-        bad = bad | (src.isNotNull() & (F.trim(src) != "") & val.isNull())
-    return batch.select(*casts, bad.alias("_rejected"), "_file_name")
-
-
 def _write_partition(df: DataFrame, root: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(BATCH).parquet(root))
 
 
 def run_incoming_ingest(spark: SparkSession, incoming: str, checkpoint: str, store_root: str,
-                        progress_root: str, header: Sequence[str],
-                        schema: T.StructType = S.GRADE4_SCHEMA, subject: str = S.GRADE4,
-                        files_per_batch: int | None = None) -> None:
+                        progress_root: str, schema: T.StructType = S.GRADE4_SCHEMA, subject: str = S.GRADE4,
+                        files_per_batch: int = 1000) -> None:
     """Ingests every raw cohort file now in ``incoming`` that was not ingested before.
 
-    ``header`` is the column order of the files. Accepted rows go to
-    ``store_root`` typed by the declared schema; ``progress_root`` gets one
-    row per file with its cohort keys, data lines and rejected lines.
+    Accepted rows become a new raw version of their cohort in the store at
+    ``store_root``; ``progress_root`` gets one row per cohort and micro-batch
+    with its data lines and rejected lines.
     """
-    text = T.StructType([T.StructField(n, T.StringType(), True) for n in header])
-    r = (spark.readStream.schema(text).option("header", True).option("enforceSchema", False)
-         .option("pathGlobFilter", f"{subject}_*_raw.csv"))
-    if files_per_batch:
-        r = r.option("maxFilesPerTrigger", files_per_batch)
-    stream = r.csv(incoming).withColumn("_file_name", F.col("_metadata.file_name"))
+    stream = (spark.readStream.option("pathGlobFilter", f"{subject}_*_raw.csv")
+              .option("maxFilesPerTrigger", files_per_batch).text(incoming))
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        typed = _typed(batch, schema, header).persist()
-        keys = C.file_keys(F.col("_file_name"))
-        counts = typed.groupBy("_file_name").agg(F.count(F.lit(1)).alias("n_rows"),
-                                                 F.count_if(F.col("_rejected")).alias("n_rejected"))
-        counts = counts.select(F.col("_file_name").alias("file_name"),
-                               *[C.file_keys(F.col("_file_name"))[k].alias(k) for k in S.COHORT],
-                               "n_rows", "n_rejected").withColumn(BATCH, F.lit(epoch))
-        accepted = nan_to_null(typed.where(~F.col("_rejected")).select(
-            *[keys[k].alias(k) if k in S.COHORT else F.col(k) for k in schema.fieldNames()]))
-        _write_partition(accepted.withColumn(BATCH, F.lit(epoch)), store_root)
-        _write_partition(counts, progress_root)
-        typed.unpersist()
-
-    q = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+        counts = store_files(batch, store_root, schema, batch=f"{checkpoint}#{epoch}")
+        _write_partition(counts.withColumn(BATCH, F.lit(epoch)), progress_root)
+
+    q = (lines_of(stream).writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 PROGRESS_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()), *[T.StructField(k, T.StringType()) for k in S.COHORT],
+    *[T.StructField(k, T.StringType()) for k in S.COHORT], T.StructField("version", T.LongType()),
     T.StructField("n_rows", T.LongType()), T.StructField("n_rejected", T.LongType()),
     T.StructField(BATCH, T.LongType()),
 ])
 
 
 def ingested_files(spark: SparkSession, progress_root: str) -> DataFrame:
-    """Data lines ingested per cohort, from the per-file progress table."""
+    """Data lines ingested per cohort, from the progress table."""
     progress = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_root)
     return progress.groupBy(*S.COHORT).agg(F.sum("n_rows").cast("long").alias("n_rows"))

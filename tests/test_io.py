@@ -117,16 +117,44 @@ def test_incoming_files_ingested_once(spark, tmp_path):
                           + [T.StructField("ResultatFinal3eEcrire", T.DoubleType())])
     incoming = tmp_path / "incoming"
     incoming.mkdir()
-    args = (str(incoming), str(tmp_path / "ck"), str(tmp_path / "raw"), str(tmp_path / "progress"), header, schema)
+    args = (str(incoming), str(tmp_path / "ck"), str(tmp_path / "raw"), str(tmp_path / "progress"), schema)
+    # made-up cohort files: the second has another column order, the third another kind of name
     (incoming / "ERE4P_1_2020_0_raw.csv").write_text(",".join(header) + "\n1,2020,0,001,50\n1,2020,0,002,x\n")
     ingest.run_incoming_ingest(spark, *args)
-    (incoming / "ERE4P_2_2020_1_raw.csv").write_text(",".join(header) + "\n2,2020,1,003,70\n")
+    (incoming / "ERE4P_2_2020_1_raw.csv").write_text(",".join(header[::-1]) + "\n70,003,1,2020,2\n")
+    (incoming / "ERE4P_summary_raw.csv").write_text(",".join(header) + "\n3,2020,1,004,70\n")
     ingest.run_incoming_ingest(spark, *args)
     ingest.run_incoming_ingest(spark, *args)
     got = sorted(map(tuple, ingest.ingested_files(spark, str(tmp_path / "progress")).collect()))
     assert got == [("1", "2020", "0", 2), ("2", "2020", "1", 1)]
-    stored = spark.read.parquet(str(tmp_path / "raw"))
-    assert stored.count() == 2
+    stored = datasets.read_latest(spark, str(tmp_path / "raw"), S.COHORT).select(*header)
+    assert sorted(map(tuple, stored.collect())) == [("1", "2020", "0", "001", 50.0), ("2", "2020", "1", "003", 70.0)]
+
+
+def test_next_version_is_found_without_reading_data(spark, tmp_path):
+    root = str(tmp_path / "store")
+    rows = spark.createDataFrame([("1", 5), ("1", 6), (None, 7)], "cohort string, x int")
+    datasets.write_version(rows, root, "raw", "none", ["cohort"])
+    files = datasets.latest_versions(datasets.stored_versions(spark, root), ["cohort"]).inputFiles()
+    assert files and all("/ledger/" in f for f in files)
+    # rows that a failed write left behind: the ledger doesn't list them
+    rows.withColumns({"stage": F.lit("raw"), "split": F.lit("none"), "version": F.lit(2)}).write.partitionBy(
+        "stage", "split", "version").parquet(os.path.join(root, "rows", "write=w-lost"))
+    assert datasets.read_latest(spark, root, ["cohort"]).count() == 3
+    for _ in range(2):
+        again = datasets.write_version(rows.where("x = 6"), root, "raw", "none", ["cohort"], batch="b")
+        assert [tuple(r) for r in again.collect()] == [("1", "raw", "none", 2, 1)]
+    got = datasets.read_latest(spark, root, ["cohort"]).select("cohort", "x", "version").collect()
+    assert sorted(map(tuple, got), key=repr) == [("1", 6, 2), (None, 7, 1)]
+
+
+def test_types_inferred_from_files(spark, tmp_path):
+    # made-up files with different column orders
+    (tmp_path / "ERE4P_1_2020_0_raw.csv").write_text("Fiche,a,b,c,d\n001,1,2,,x\n002,-3,2.5,,1\n")
+    (tmp_path / "ERE4P_2_2020_0_raw.csv").write_text("d,c,b,a,Fiche\n 1,,1e3,99999999999999999999,3\n")
+    got = {r["column_name"]: tuple(r)[1:] for r in C.inferred_types(C.read_lines(spark, str(tmp_path))).collect()}
+    assert got == {"Fiche": (3, "bigint", True), "a": (3, "double", False), "b": (3, "double", False),
+                   "c": (0, None, False), "d": (3, "string", False)}
 
 
 def test_splits_are_versioned_per_cohort_and_split(spark, tmp_path):
@@ -137,12 +165,14 @@ def test_splits_are_versioned_per_cohort_and_split(spark, tmp_path):
     first = storage.split_train_test(spark, root, store)
     second = storage.split_train_test(spark, root, store)
     assert {r.version for r in first.collect()} == {1} and {r.version for r in second.collect()} == {2}
-    df = load(spark, root, "pupils_g4")
-    lab = F.col("IndEchecEcritureExamen").isin(0.0, 1.0) & ~F.isnan("IndEchecEcritureExamen")
-    n_train = df.where(lab & F.col("TypeDataset").isNull()).count()
-    n_test = df.where(lab & F.col("TypeDataset").isin("Test", "StagingTest")).count()
-    totals = {r.split: r.n for r in first.groupBy("split").agg(F.sum("n_rows").alias("n")).collect()}
-    assert totals["train"] == n_train and totals["test"] == n_test
-    assert totals["subset_train"] <= n_train and totals["subset_test_fairness"] <= n_test
-    latest = datasets.read_latest(spark, store, S.COHORT)
-    assert latest.count() == sum(totals.values())
+    for subject, table in ((S.GRADE4, "pupils_g4"), (S.GRADE6, "pupils_g6")):
+        df = load(spark, root, table)
+        lab = F.col("IndEchecEcritureExamen").isin(0.0, 1.0) & ~F.isnan("IndEchecEcritureExamen")
+        n_train = df.where(lab & F.col("TypeDataset").isNull()).count()
+        n_test = df.where(lab & F.col("TypeDataset").isin("Test", "StagingTest")).count()
+        written = first.where(F.col("sujet") == subject)
+        totals = {r.split: r.n for r in written.groupBy("split").agg(F.sum("n_rows").alias("n")).collect()}
+        assert totals["train"] == n_train and totals["test"] == n_test
+        assert totals["subset_train"] <= n_train and totals["subset_test_fairness"] <= n_test
+        latest = datasets.read_latest(spark, datasets.dataset_root(store, subject), S.COHORT)
+        assert latest.count() == sum(totals.values())
