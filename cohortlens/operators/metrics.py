@@ -242,19 +242,21 @@ def fairness(df: DataFrame, label: str, prob: str, by: Sequence[str],
 
 
 def descending_running_sums(df: DataFrame, by: Sequence[str], order: str,
-                            values: Sequence[str], coarse_buckets: int = 1024) -> DataFrame:
+                            values: Sequence[str], slices: int | None = None) -> DataFrame:
     """Inclusive running sums of ``values`` in descending ``order`` within each group.
 
-    A group may hold a large share of all rows, so no window spans a whole
-    group: rows are cut into coarse slices of the order value in [0, 1], each
-    slice gets the totals of all higher slices from a small aggregate, and a
-    window runs only within a slice.
+    A group may hold a large share of all rows, and most of them may lie close
+    together, so no window spans a whole group: the rows are cut into ranges
+    of about equal row counts (``slices``, by default as many as a shuffle
+    has partitions), each slice gets the totals of all higher slices of its
+    group from a small aggregate, and a window runs only within a slice. The
+    cut rows are checkpointed, which keeps the slices the same for both reads.
     """
-    slice_ = F.floor(F.least(F.greatest(F.col(order), F.lit(0.0)), F.lit(1.0)) * coarse_buckets)
-    sliced = df.withColumn("_slice", slice_.cast("int"))
+    ranges = [*by, F.col(order).desc()]
+    ranged = df.repartitionByRange(slices, *ranges) if slices else df.repartitionByRange(*ranges)
+    sliced = cut_lineage(ranged.withColumn("_slice", F.spark_partition_id()))
     totals = sliced.groupBy(*by, "_slice").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
-    higher = Window.partitionBy(*by).orderBy(F.col("_slice").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
+    higher = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_slice", *[
         F.coalesce(F.sum(f"_t_{v}").over(higher), F.lit(0)).alias(f"_o_{v}") for v in values])
     joined = null_safe_join(sliced, offsets, [*by, "_slice"], "inner")
@@ -270,14 +272,12 @@ def average_precision(df: DataFrame, label: str, prob: str, by: Sequence[str]) -
     Points are the distinct probability values in descending order, each with
     the precision and recall of 'probability >= v'; the area starts at
     (recall 0, precision 1). Both are null for a group with no real failure.
-    The per-value counts are checkpointed once, because the running sums read
-    them twice.
     """
     y = nan_to_null(label)
     p = nan_to_null(prob)
     points = (df.groupBy(*by, p.alias("_v"))
                 .agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")))
-    cum = descending_running_sums(cut_lineage(points), by, "_v", ["pos", "neg"])
+    cum = descending_running_sums(points, by, "_v", ["pos", "neg"])
     tp, fp = F.col("cum_pos").cast("double"), F.col("cum_neg").cast("double")
     prec = tp / (tp + fp)
     prev_tp, prev_fp = tp - F.col("pos"), fp - F.col("neg")

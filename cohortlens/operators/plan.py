@@ -6,7 +6,7 @@ Flags and exit codes are compared as exact text: ' 1', '' and null are not
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import schemas as S
@@ -83,29 +83,33 @@ def merge_states(plan: DataFrame, states: DataFrame) -> DataFrame:
     return joined.select(*out)
 
 
+def plan_versions(spark: SparkSession, root: str) -> dict[int, bool]:
+    """The plan versions under ``root`` and whether each was written to its end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [st.getPath() for st in fs.listStatus(path)] if fs.exists(path) else []
+    return {int(f.getName().split("=", 1)[1]): fs.exists(f.suffix("/_SUCCESS"))
+            for f in folders if f.getName().startswith("version=")}
+
+
+def latest_plan_version(spark: SparkSession, root: str) -> int:
+    """The highest complete plan version; 0 if there is none."""
+    return max((v for v, complete in plan_versions(spark, root).items() if complete), default=0)
+
+
 def rewrite_plan(merged: DataFrame, root: str) -> int:
     """Stores the merged plan as the next version under ``root`` and returns it.
 
     Earlier versions stay; a stopped batch restarts from the latest version.
     """
-    spark = merged.sparkSession
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    if fs.exists(path):
-        done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
-                if st.getPath().getName().startswith("version=")]
-    version = max(done, default=0) + 1
+    version = max(plan_versions(merged.sparkSession, root), default=0) + 1
     merged.write.parquet(f"{root}/version={version}")
     return version
 
 
-def latest_plan(spark, root: str) -> DataFrame:
+def latest_plan(spark: SparkSession, root: str) -> DataFrame:
     """The highest stored plan version."""
-    df = spark.read.parquet(root)
-    top = df.agg(F.max("version")).first()[0]
-    return df.where(F.col("version") == top).drop("version")
+    return spark.read.parquet(f"{root}/version={latest_plan_version(spark, root)}")
 
 
 # Plan key columns and the cohort columns of the pupil tables they name.

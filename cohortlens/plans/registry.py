@@ -15,6 +15,8 @@ JOBS: dict[str, Job] = {
     "follow_risk_over_year": followup.follow_risk_over_year,
     "predict_at_stored_threshold": followup.predict_at_stored_threshold,
     "prediction_timeliness": followup.prediction_timeliness,
+    "evaluate_past_predictions": followup.evaluate_past_predictions,
+    "process_pending_cohorts": modelling.process_pending_cohorts,
     "binary_metrics": evaluation.binary_metrics,
     "threshold_sweep": evaluation.threshold_sweep,
     "target_bands": evaluation.target_bands,

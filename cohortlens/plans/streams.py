@@ -41,5 +41,4 @@ def score_stream_confusion(spark: SparkSession, root: str, work: str | None = No
     labels = cut_lineage(grade4_test_labels(spark, root))
     counts = ST.run_score_confusion(spark, score_table(root), labels,
                                     os.path.join(work, "checkpoint"), os.path.join(work, "counts"))
-    total = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
-    return counts.where(total > 0).select(*ST.COUNT_KEY, "tn", "fp", "fn", "tp")
+    return counts.select(*ST.COUNT_KEY, "tn", "fp", "fn", "tp")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens import schemas as S
 from cohortlens.functions import nan_to_null, utc_day
+from cohortlens.operators.scores import PUPIL, scored_confusion
 from cohortlens.streaming import snapshots
 
 SCORE_SCHEMA = T.StructType([
@@ -60,91 +64,45 @@ def run_late_deliveries(spark: SparkSession, source: str, checkpoint: str, sink:
     return snapshots.latest_snapshot(spark, sink)
 
 
-PUPIL_METHOD = ["sujet", "Organisme", "AnneePrediction", "Precision", "Fiche", "methode"]
-
-
-def latest_score_changes(stream: DataFrame) -> DataFrame:
-    """Per pupil and method, its deliveries so far, for the micro-batches that brought one.
-
-    Every delivery is tagged with the timestamp of the micro-batch that read
-    it (Spark fixes it per micro-batch and restores it on replay). The
-    streaming aggregate keeps the set of a pupil's distinct deliveries (a
-    handful: the runs that scored that pupil), and in update mode it emits
-    only the pupils that received deliveries in the current micro-batch.
-    """
-    d = F.struct(F.unix_micros("scored_at").alias("t"), F.col("score_id").alias("id"),
-                 nan_to_null("PredictionProbabilite").alias("p"),
-                 F.unix_micros(F.current_timestamp()).alias("a"))
-    return stream.select(*PUPIL_METHOD, d.alias("d")).groupBy(*PUPIL_METHOD).agg(
-        F.collect_set("d").alias("deliveries"))
+PUPIL_METHOD = [*PUPIL, "methode"]
 
 
-def changes_of_batch(updated: DataFrame) -> DataFrame:
-    """The replaced and the new latest probability of each updated pupil.
+def latest_scores(stream: DataFrame) -> DataFrame:
+    """Each pupil's latest delivery per method: the latest scored_at, then the highest score id.
 
-    The latest delivery is the one with the latest scored_at, then the highest
-    score id; the replaced one is the latest among deliveries that arrived in
-    earlier micro-batches. Pupils whose latest did not change (a copy of a
-    known delivery, or an older run arriving late) are dropped.
+    The state store holds that one delivery per pupil. A copy or an older run
+    that arrives late changes nothing, whatever the order of arrival.
     """
-    ds = F.col("deliveries")
-    now = F.array_max(F.transform(ds, lambda x: x["a"]))
-
-    def order(x):
-        return F.struct(x["t"].alias("t"), x["id"].alias("id"), x["p"].alias("p"))
-
-    new = F.array_max(F.transform(ds, order))
-    old = F.array_max(F.transform(F.filter(ds, lambda x: x["a"] < now), order))
-    out = updated.select(*PUPIL_METHOD, new.alias("_new"), old.alias("_old"))
-    out = out.where(F.col("_old").isNull() | (F.col("_new") != F.col("_old")))
-    return out.select(*PUPIL_METHOD, F.col("_old.p").alias("old_probability"),
-                      F.col("_new.p").alias("new_probability"))
+    delivery = F.struct("scored_at", "score_id", nan_to_null("PredictionProbabilite").alias("probability"))
+    return stream.groupBy(*PUPIL_METHOD).agg(F.max(delivery).alias("latest"))
 
 
 COUNT_KEY = ["methode", "Organisme", "AnneePrediction", "Precision"]
 
 
-def _cell_changes(changes: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
-    joined = changes.join(labels, ["sujet", "Organisme", "AnneePrediction", "Precision", "Fiche"], "inner")
-
-    def cell(p: str, sign: int) -> list:
-        ok = F.col(p).between(0.0, 1.0)
-        pos = F.col(p) > threshold
-        y = F.col("label")
-        return [F.when(ok & (y == 0) & ~pos, sign).otherwise(0).alias("tn"),
-                F.when(ok & (y == 0) & pos, sign).otherwise(0).alias("fp"),
-                F.when(ok & (y == 1) & ~pos, sign).otherwise(0).alias("fn"),
-                F.when(ok & (y == 1) & pos, sign).otherwise(0).alias("tp")]
-
-    rows = (joined.select(*COUNT_KEY, *cell("new_probability", 1))
-            .unionByName(joined.where(F.col("old_probability").isNotNull())
-                         .select(*COUNT_KEY, *cell("old_probability", -1))))
-    return rows.groupBy(*COUNT_KEY).agg(*[F.sum(c).cast("long").alias(c) for c in ("tn", "fp", "fn", "tp")])
-
-
 def run_score_confusion(spark: SparkSession, source: str, labels: DataFrame, checkpoint: str,
-                        sink: str, threshold: float = 0.5,
+                        sink: str, threshold: float = 0.5, subject: str = S.GRADE4,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Running confusion counts per method and cohort over the latest score of each pupil.
-
-    The state store keeps each pupil's distinct deliveries; a micro-batch
-    emits only the pupils it brought deliveries for, and the counts move by
-    the difference between their replaced and their new latest score. Counts of micro-batch e are the snapshot of the previous
-    micro-batch plus that difference, so a replayed micro-batch gives the
-    same snapshot again. ``labels`` is (sujet, cohort keys, Fiche, label)
-    with one label per pupil.
-    """
-    changes = latest_score_changes(score_stream(spark, source, files_per_batch))
+    """Running confusion counts per method and cohort over the latest score of each pupil of ``subject``.
 
-    def per_batch(batch: DataFrame, epoch: int) -> None:
-        delta = _cell_changes(changes_of_batch(batch), labels, threshold)
-        prev = snapshots.previous_snapshot(spark, sink, epoch)
-        if prev is not None:
-            delta = delta.unionByName(prev).groupBy(*COUNT_KEY).agg(
-                *[F.sum(c).cast("long").alias(c) for c in ("tn", "fp", "fn", "tp")])
-        snapshots.write_snapshot(delta, sink, epoch)
-
-    q = (changes.writeStream.outputMode("update").foreachBatch(per_batch)
+    A micro-batch adds the latest scores that it changed to a table beside the
+    counts and derives the counts from that table, where a pupil's latest row
+    wins. No clock is involved and a replayed micro-batch writes the same rows
+    again, so a restart cannot change the result. ``labels`` is (sujet, cohort
+    keys, Fiche, label) with one label per pupil.
+    """
+    deliveries = score_stream(spark, source, files_per_batch).where(F.col("sujet") == subject)
+    changed_root, counts_root = os.path.join(sink, "latest"), os.path.join(sink, "counts")
+
+    def per_batch(changed: DataFrame, epoch: int) -> None:
+        snapshots.write_snapshot(changed, changed_root, epoch)
+        table = spark.read.schema(changed.schema.add("epoch", "long")).parquet(changed_root)
+        latest = table.where(F.col("epoch") <= epoch).groupBy(*PUPIL_METHOD).agg(F.max("latest").alias("latest"))
+        scored = latest.select(*PUPIL_METHOD, "latest.probability").where(F.col("probability").between(0.0, 1.0))
+        counts = scored_confusion(scored.join(labels, PUPIL), COUNT_KEY, threshold)
+        snapshots.write_snapshot(counts, counts_root, epoch)
+
+    q = (latest_scores(deliveries).writeStream.outputMode("update").foreachBatch(per_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return snapshots.latest_snapshot(spark, sink)
+    return snapshots.latest_snapshot(spark, counts_root)

@@ -35,12 +35,6 @@ def write_snapshot(df: DataFrame, root: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(root, f"epoch={epoch}"))
 
 
-def previous_snapshot(spark: SparkSession, root: str, epoch: int) -> DataFrame | None:
-    """The snapshot of the highest epoch below ``epoch``, or None."""
-    prior = [e for e in epochs(spark, root) if e < epoch]
-    return spark.read.parquet(os.path.join(root, f"epoch={prior[-1]}")) if prior else None
-
-
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     done = epochs(spark, root)
     return spark.read.parquet(os.path.join(root, f"epoch={done[-1]}")) if done else None
