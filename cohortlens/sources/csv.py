@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,7 +80,10 @@ def values_by_name(lines: DataFrame, headers: DataFrame, names: list[str]) -> Da
     places = headers.select("_file_path", "_header", F.transform(
         F.array(*map(F.lit, names)), lambda n: F.array_position("_names", n).cast("int") - 1).alias("_places"))
     rows = lines.join(places, "_file_path").where(F.col("value") != F.col("_header"))
-    rows = rows.withColumn("_parsed", _fields("value", width)).withColumn("_values", _in_order("_parsed", width))
+    # Generators, not plain columns: the optimizer would copy the parsing of a line into every use of a value.
+    rows = rows.select("_file_name", "_file_path", "_places", F.inline(F.array(_fields("value", width))))
+    rows = rows.select("_file_name", "_file_path", "_places", F.explode(F.array(
+        F.array(*[F.col(f"_c{k}") for k in range(width)]))).alias("_values"))
     return rows.select(*[F.get("_values", F.col("_places")[k]).alias(n) for k, n in enumerate(names)],
                        "_file_name", "_file_path")
 
@@ -99,20 +100,25 @@ def typed_rows(lines: DataFrame, headers: DataFrame, schema: T.StructType) -> Da
     lacking = lacking.where(F.size("missing") > 0).first()
     if lacking:
         raise ValueError(f"{lacking['_file_name']} lacks declared columns: {', '.join(lacking['missing'])}")
-    typed, bad = [], []
-    for f in schema.fields:
-        src = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            typed.append(src)
-            continue
-        val = F.trim(src).try_cast(f.dataType)
-        if isinstance(f.dataType, T.IntegralType):  # 9.0 is how some tools write 9 in a column with gaps
-            number = F.trim(src).try_cast("double")
-            val = F.coalesce(val, F.when(number == F.floor(number), number).try_cast(f.dataType))
-        typed.append(val.alias(f.name))
-        bad.append((F.trim(src) != "") & val.isNull())
-    rejected = reduce(lambda a, b: a | b, [F.coalesce(b, F.lit(False)) for b in bad], F.lit(False))
-    return values_by_name(lines, headers, names).select(*typed, rejected.alias("_rejected"), "_file_name", "_file_path")
+    values = values_by_name(lines, headers, names)
+    # one check for all columns of a type keeps the generated code small
+    rejected = F.lit(False)
+    for kind in {f.dataType for f in schema.fields if not isinstance(f.dataType, T.StringType)}:
+        texts = F.array(*[F.col(f.name) for f in schema.fields if f.dataType == kind])
+        rejected = rejected | F.exists(texts, lambda x: F.coalesce((F.trim(x) != "") & _parsed(x, kind).isNull(), F.lit(False)))
+    return values.select(*[_parsed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields],
+                         rejected.alias("_rejected"), "_file_name", "_file_path")
+
+
+def _parsed(text: Column, kind: T.DataType) -> Column:
+    """The value that ``text`` holds, null if it is none of this type; text stays as it is."""
+    if isinstance(kind, T.StringType):
+        return text
+    value = F.trim(text).try_cast(kind)
+    if isinstance(kind, T.IntegralType):  # 9.0 is how some tools write 9 in a column with gaps
+        number = F.trim(text).try_cast("double")
+        value = F.coalesce(value, F.when(number == F.floor(number), number).try_cast(kind))
+    return value
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, *, recursive: bool = False,
