@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortlens import schemas as S
 from cohortlens.operators import profile
 from cohortlens.plans import evaluation, modelling, storage, streams
-from cohortlens.sources import results
+from cohortlens.sources import datasets, results
 from cohortlens.sources.tables import load
 
 
@@ -65,17 +65,20 @@ def test_cohorts_rejected_from_the_zone_report_are_stored(spark, tmp_path):
 
 
 def test_odd_cohort_files(spark, tmp_path):
-    """Made-up files: one with integers written as 9.0, one with a header alone, one with another kind of name."""
+    """Made-up files: one with integers written as 9.0, one with a header alone, one with the columns in reverse, one with another kind of name."""
     header = S.GRADE4_SCHEMA.fieldNames()
     line = ["9.0" if n == "Age30Septembre" else "" for n in header]
     (tmp_path / "ERE4P_861000_2021_1_raw.csv").write_text(f"{','.join(header)}\n{','.join(line)}\n")
     (tmp_path / "ERE4P_861001_2021_1_raw.csv").write_text(",".join(header) + "\n")
+    (tmp_path / "ERE4P_861002_2021_1_raw.csv").write_text(f"{','.join(header[::-1])}\n{','.join(line[::-1])}\n")
     (tmp_path / "ERE4P_summary_raw.csv").write_text(f"{','.join(header)}\n{','.join(line)}\n")
     found = {r["Organisme"]: r["n_rows"] for r in storage.find_cohort_files(spark, str(tmp_path)).collect()}
-    assert found == {"861000": 1, "861001": 0}
+    assert found == {"861000": 1, "861001": 0, "861002": 1}
     store = str(tmp_path / "store")
     got = {r["Organisme"]: (r["n_rows"], r["n_rejected"]) for r in storage.ingest_cohort_files(spark, str(tmp_path), store).collect()}
-    assert got == {"861000": (1, 0), "861001": (0, 0)}
+    assert got == {"861000": (1, 0), "861001": (0, 0), "861002": (1, 0)}
+    stored = datasets.read_latest(spark, store, S.COHORT).select("Organisme", "Age30Septembre").collect()
+    assert sorted(map(tuple, stored)) == [("861000", 9), ("861002", 9)]
 
 
 def test_changed_rows_get_another_model(spark, tmp_path):
