@@ -1,10 +1,15 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that each block of a page becomes one line with the length
-of its text. Lines that tags, classes or roles mark as standing beside the article
-(menus, adverts, forms, comments), and lines made of links, count as length 0.
-Sliding windows add up the lengths of neighbouring lines: where the sums surge there
-is an article, which reaches from the rise before the surge to the dive to nothing after it.
+of its text, where linked text counts little. Sliding windows add up the lengths of
+neighbouring lines: where the sums surge there is an article, which reaches from the
+rise before the surge to the dive to nothing after it.
+
+Tags, classes and roles can mark a line as an article's or as standing beside it
+(menus, adverts, forms, comments), but pages use them loosely: a teaser may be an
+``<article>``, a form may hold the whole page. So marks only weigh the text. The
+stretches are found once for each rank of marks, with lines of lower rank as gaps,
+and the stretch with the most weighted text settles which rank the main text has.
 """
 
 from __future__ import annotations
@@ -21,20 +26,24 @@ from pyspark.sql import types as T
 
 from cohortlens.llm.common import bounded
 
-#: Lines in a window, and the characters in one that make a surge on pages that don't mark their article.
+#: Lines in a window, and the characters in one that make a surge.
 WINDOW, SURGE = 3, 80
+#: Where all text of a page is marked as standing beside an article, so many characters make a surge.
+SIDE_SURGE = 2 * SURGE
+#: What a character counts in an article element, in each element that stands beside it, and in a link.
+ARTICLE_WEIGHT, SIDE_WEIGHT, LINK_WEIGHT = 2, 0.05, 0.1
 #: Elements that stand in a line of text; every other tag ends a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
-#: Elements whose text is never the article's.
+#: Elements whose text is seldom the article's.
 SIDE = frozenset("nav footer aside form select button menu dialog iframe object svg canvas noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
 #: Elements that the next of their kind closes.
 CLOSED_BY_NEXT = frozenset(("p", "li"))
-#: Words in a class, id or role that mark an element as standing beside the article.
+#: Words in a class, id or role that mark an element as standing beside the article; "no-sidebar" and "has-sidebar" don't.
 SIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|notices?|"
+    r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|notices?|"
     r"popup|promo\w*|related|replies|search|share|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 #: Comments, elements with raw text, declarations, and tags with quoted attributes. What isn't closed runs to the end.
@@ -45,7 +54,8 @@ SPACE = re.compile(r"\s+")
 
 class Line(NamedTuple):
     text: str
-    length: int  # 0 for a line beside the article
+    length: float  # linked characters count ``LINK_WEIGHT``
+    rank: int  # 1 in an article element, less 1 for each element around it that stands beside the article
     in_article: bool
 
 
@@ -60,13 +70,16 @@ def lines_of(html: str) -> list[Line]:
     """The blocks of a page in order, character references decoded and white space made single spaces."""
     lines: list[Line] = []
     held: list[str] = []
-    links = in_article = in_link = at = depth = 0
-    side = ""  # the element beside the article that is open, and how often it is nested
+    links = in_article = in_link = at = 0
+    sides: list[list] = []  # the open elements beside the article, each with how often its name is nested
 
     def end_block() -> None:
         nonlocal links
         if text := SPACE.sub(" ", unescape("".join(held))).strip():
-            lines.append(Line(text, 0 if side or 2 * links > len(text) and not in_article else len(text), in_article > 0))
+            linked = min(links, len(text))
+            # Outside an article element, a line made of links is a menu's.
+            rank = (in_article > 0) - len(sides) - (2 * linked > len(text) and not in_article)
+            lines.append(Line(text, len(text) - (1 - LINK_WEIGHT) * linked, rank, in_article > 0))
         held.clear()
         links = 0
 
@@ -77,11 +90,11 @@ def lines_of(html: str) -> list[Line]:
         closing, name, attributes = found[2], (found[3] or "").lower(), found[4] or ""
         if not name:
             continue
-        if side and (name in ARTICLE or name == side):
-            depth += -1 if closing else 1
-            if name in ARTICLE or name in CLOSED_BY_NEXT or not depth:
+        if sides and (k := next((k for k in reversed(range(len(sides))) if sides[k][0] == name), -1)) >= 0:
+            sides[k][1] += -1 if closing else 1
+            if name in CLOSED_BY_NEXT or not sides[k][1]:
                 end_block()
-                side, depth = "", 0
+                del sides[k:]
         if name not in INLINE:
             end_block()
         elif name == "br":
@@ -90,32 +103,54 @@ def lines_of(html: str) -> list[Line]:
             in_link = not closing
         if name in ARTICLE:
             in_article = max(0, in_article + (-1 if closing else 1))
-        elif not side and not closing and name not in VOID and _is_side(name, attributes, in_article > 0):
+        elif not closing and name not in VOID and _is_side(name, attributes, in_article > 0):
             end_block()
-            side, depth = name, 1
+            sides.append([name, 1])
     held.append(html[at:])
     end_block()
     return lines
 
 
+class Stretch(NamedTuple):
+    texts: list[str]
+    length: float
+    surge: float  # the largest sum of a window
+
+
+def stretches(lines: list[Line], rank: int) -> list[Stretch]:
+    """The runs of text from rise to dive, with lines below ``rank`` as gaps. What stands beside
+    the text inside an article element is passed over and makes no gap."""
+    lines = [x for x in lines if x.rank >= rank or not x.in_article]
+    lengths = [x.length if x.rank >= rank else 0 for x in lines]
+    sums = [sum(lengths[max(0, k) : k + WINDOW]) for k in range(1 - WINDOW, len(lines))]
+    found = []
+    for rising, windows in groupby(range(len(sums)), key=lambda k: sums[k] > 0):
+        if rising:
+            # Window k ends at line k, so the last windows of a stretch hold its last line.
+            run = list(windows)
+            kept = [k for k in run if k < len(lines) and lengths[k]]
+            found.append(Stretch([lines[k].text for k in kept], sum(lengths[k] for k in kept), max(sums[k] for k in run)))
+    return found
+
+
+def _weight(rank: int) -> float:
+    return ARTICLE_WEIGHT if rank > 0 else SIDE_WEIGHT**-rank
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, parted by an empty line; empty if the page has none.
 
-    Where a page marks its article, lines outside it count as length 0 and any text
-    makes a surge, so that a short article is kept whole.
+    A page whose text stands in an article element may have a short one: its largest surge
+    counts whatever its size.
     """
     lines = lines_of(html)
-    marked = any(x.in_article and x.length for x in lines)
-    lengths = [x.length if x.in_article or not marked else 0 for x in lines]
-    surge = 1 if marked else SURGE
-    sums = [sum(lengths[max(0, k) : k + WINDOW]) for k in range(1 - WINDOW, len(lines))]
-    kept: list[str] = []
-    for surging, stretch in groupby(range(len(sums)), key=lambda k: sums[k] > 0):
-        windows = list(stretch)
-        if surging and max(sums[k] for k in windows) >= surge:
-            # Window k ends at line k, so the last windows of a stretch hold its last line.
-            kept += [lines[k].text for k in windows if k < len(lines) and lengths[k]]
-    return "\n\n".join(kept)
+    by_rank = {rank: stretches(lines, rank) for rank in sorted({x.rank for x in lines}, reverse=True)}
+    if not by_rank:
+        return ""
+    rank = max(by_rank, key=lambda r: _weight(r) * max(x.length for x in by_rank[r]))
+    largest = max(x.surge for x in by_rank[rank])
+    surge = min(SURGE, largest) if rank > 0 else SURGE if rank == 0 else SIDE_SURGE
+    return "\n\n".join(text for x in by_rank[rank] if x.surge >= surge for text in x.texts)
 
 
 def extract(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:

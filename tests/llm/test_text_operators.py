@@ -301,6 +301,16 @@ def test_html_keeps_the_whole_article():
     assert html_text.main_text(page(f"<div class=content>{long}</div>")).split("\n\n")[::5] == ["Fish & chips"]
 
 
+def test_html_marks_only_weigh_the_text():
+    paragraphs = [f"Paragraph {n} of ordinary length, as articles have them, in plain words." for n in range(6)]
+    body, menu = "".join(f"<p>{p}</p>" for p in paragraphs), "<nav>" + "<li><a href='/a'>Elsewhere</a>" * 4 + "</nav>"
+    for html in (f"{menu}<div>{body}</div>{menu}<article><h3>Another story</h3><p>A teaser.</p></article>",
+                 f"<form>{menu}<div>{body}</div><footer>All rights reserved.</footer></form>",
+                 f"<div class='sidebar right'>{menu}{body}</div>",
+                 f"{menu}<div class='content no-sidebar'>{body}</div>{menu}<p>Made by us.</p>"):
+        assert html_text.main_text(html) == "\n\n".join(paragraphs)
+
+
 def test_html_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p"), (4, "<article>a<script>b"), (5, page(""))], "page_id long, html string")
     got = {r["page_id"]: r["text"] for r in html_text.extract(pages).collect()}
