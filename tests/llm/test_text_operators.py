@@ -98,11 +98,31 @@ def test_toxicity_without_labels_calls_nothing_toxic(spark, documents):
     assert toxicity.score(documents, model).where(F.col("toxicity") >= toxicity.BORDER_SCORE).count() == 0
 
 
-def test_kneser_ney_probabilities_add_up():
-    rnd = np.random.default_rng(0)
-    counts = np.where(rnd.random(toxicity.GRAMS) < 0.001, rnd.integers(1, 9, toxicity.GRAMS), 0)
-    shared = np.full(toxicity.SYMBOLS, 1 / toxicity.SYMBOLS)
-    assert np.allclose(toxicity._smoothed(counts, shared).sum(axis=1), 1, atol=1e-4)
+def test_probabilities_of_all_expressions_sum_to_one(spark):
+    counts = np.random.default_rng(1).integers(0, 5, 500)
+    rows = spark.createDataFrame([(int(c),) for c in counts], "n long")
+    share = toxicity.probability(F.col("n"), int(counts.sum()), int((counts > 0).sum()), len(counts))
+    assert np.isclose(rows.agg(F.sum(share)).first()[0], 1)
+
+
+@pytest.mark.parametrize("words, toxic", [("go home now you all are good people", "go people"), ("ты мой друг и мы идём в лес", "лес друг"), ("你是我的好朋友", "友你")])
+def test_toxicity_of_ordinary_words_and_any_script(spark, words, toxic):
+    """Made-up texts: the same words in every document, and in toxic ones two of them side by side as nowhere else."""
+    rnd = np.random.default_rng(2)
+    parts, gap = (words.split(), " ") if " " in words else (list(words), "")
+
+    def text(bad):
+        while True:
+            made = gap.join(rnd.choice(parts, 30))
+            if toxic not in made:
+                return made + gap + toxic if bad else made
+
+    rows = [(n, text(n % 5 == 0)) for n in range(600)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n, _ in rows], "doc_id long, toxic int")
+    model = toxicity.fit(documents, labels, learn_from=F.col("doc_id") % 3 != 1)
+    scored = toxicity.score(documents, model).where("doc_id % 3 = 1").collect()
+    assert np.mean([(r["toxicity"] >= toxicity.BORDER_SCORE) == (r["doc_id"] % 5 == 0) for r in scored]) > 0.97
 
 
 # URL filter
