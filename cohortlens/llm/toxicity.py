@@ -5,7 +5,8 @@ discount their counts and share out what that frees over all expressions of the
 labelled documents, so a rare expression is about as likely under either and says
 little, while one that only toxic documents use stands out. A document's rating is
 the largest difference of the two log-likelihoods for any expression in it: a few
-toxic words count as much in a long text as in a short one.
+toxic words count about as much in a long text as in a short one. As a longer text
+has more expressions that may stand out by chance, its rating is lowered a little.
 
 Expressions are counted as rows of a table, so their number grows with the corpus.
 """
@@ -30,6 +31,8 @@ from cohortlens.llm.common import bounded, stored
 DISCOUNT = 0.75
 #: The smallest log ratio that makes an expression notable; a text without any notable one is rated 0.
 NOTABLE = 2.5
+#: Texts with more than ``SHORT`` different expressions lose ``CHANCE`` times the log of how many times more they have.
+SHORT, CHANCE = 100, 0.15
 #: The score of a document that lies exactly on the border between the classes, and how fast scores leave it.
 BORDER_SCORE, STEEPNESS = 0.7, 6.0
 #: The border where the labelled documents are all of one class.
@@ -149,7 +152,7 @@ def rate(df: DataFrame, notable: Broadcast, text_column: str = "text", rating_co
             at = np.searchsorted(known, found)
             at = at[known.take(at, mode="clip") == found] if len(known) else at[:0]
             best = float(ratios[use, at].max(initial=0))
-            return best if best >= NOTABLE else 0.0
+            return best - CHANCE * math.log(max(1, len(found) / SHORT)) if best >= NOTABLE else 0.0
 
         for batch in bounded(batches):
             uses = [0] * batch.num_rows if label is None else [1 + x for x in batch.column(label).to_pylist()]

@@ -92,6 +92,15 @@ def test_toxicity_finds_held_out_documents(spark, texts):
     assert all(0 <= r["toxicity"] <= 1 for r in scored)
 
 
+def test_toxicity_allows_for_chance_in_long_texts(spark):
+    word = toxicity.expressions("grumblewort")  # a made-up insult
+    notable = spark.sparkContext.broadcast((word, np.full((3, 1), 4, np.float32)))
+    texts = ["grumblewort", "grumblewort " + " ".join(map(str, range(5000))), "fine"]
+    rated = toxicity.rate(spark.createDataFrame([(t,) for t in texts], "text string"), notable).collect()
+    short, long, none = (next(r["rating"] for r in rated if r["text"] == t) for t in texts)
+    assert none == 0 < 3 < long < short == 4
+
+
 def test_toxicity_without_labels_calls_nothing_toxic(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.fit(documents, none)
