@@ -49,16 +49,20 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's shard of ``SHARDS`` near-equal ones, its place there, and size and checksum of its text."""
+    """Every document's shard of ``SHARDS`` near-equal ones, its place there, and size and checksum of its text.
+    ``rebalanced_shard`` is its shard by the map's second version, edited for one more shard."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     records = load(spark, root, "documents").select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         sharding.slot_of("doc_id", "text").alias("virtual_slot"))
     sizes = sharding.slot_sizes(records)
-    slot_map = sharding.store_map(spark, new_run_dir(spark, "slot-map"), 1, sharding.assign(sizes, SHARDS), sizes)
-    return sharding.place(records, slot_map, ["doc_id", "text_crc32"]).select(
+    folder, shards = new_run_dir(spark, "slot-map"), sharding.assign(sizes, SHARDS)
+    slot_map = sharding.store_map(spark, folder, 1, shards, sizes)
+    edited = sharding.store_map(spark, folder, 2, sharding.rebalance(shards, sizes, SHARDS + 1), sizes)
+    edited = edited.select(F.col("slot").alias("virtual_slot"), F.col("shard").alias("rebalanced_shard"))
+    return sharding.place(records, slot_map, ["doc_id", "text_crc32"]).join(F.broadcast(edited), "virtual_slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").cast("long").alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "rebalanced_shard")
 
 
 def repeated_lines_dropped(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortlens.llm import bpe, decontamination, html_text, line_dedup, lz_fingerprint, sharding, simhash, token_files, toxicity, urls
+from cohortlens.llm import bpe, decontamination, html_text, line_dedup, lz_fingerprint, queries, sharding, simhash, token_files, toxicity, urls
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
 
@@ -154,6 +154,15 @@ def test_url_rules(spark):
 # Sharding
 
 
+def test_document_shards_by_the_edited_map(spark, tmp_path):
+    rows = [(n, f"text {n} " * 9) for n in range(3000)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.document_shards(spark, str(tmp_path)).collect()
+    assert len(got) == len(rows) and {r["rebalanced_shard"] for r in got} == set(range(queries.SHARDS + 1))
+    moved = [r for r in got if r["rebalanced_shard"] != r["shard"]]
+    assert 0 < len(moved) < 0.1 * len(rows) and all(r["grown_shard"] is None for r in got)
+
+
 def test_shards_are_near_equal_and_gapless(spark, documents):
     records = documents.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("size"), sharding.slot_of("doc_id", "text").alias("virtual_slot"))
     sizes = sharding.slot_sizes(records)
