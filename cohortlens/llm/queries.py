@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, decontamination, html_text, line_dedup, sharding, simhash, token_files, toxicity
+from cohortlens.llm import alignment, bpe, decontamination, html_text, language, line_dedup, sharding, simhash, token_files, toxicity, whitening
 from cohortlens.session import new_run_dir
 from cohortlens.sources.tables import load
 
@@ -86,3 +86,28 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page and its length."""
     texts = html_text.extract(load(spark, root, "pages").select("page_id", "url", "html"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the four leading components, whitened. ``deviation`` is null where it takes more than 64 bits;
+    ``exact_deviation`` holds it there too."""
+    rows = load(spark, root, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(rows)
+    return whitening.whiten(rows, model).select(
+        "vec_id", "component", F.lit(model.n if model else None).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", "explained", F.lit(model.identity_error if model else None).cast("double").alias("identity_error"),
+        F.col("deviation").alias("exact_deviation"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them by a checksum of their id."""
+    documents = load(spark, root, "documents").select("doc_id", "text", "lang")
+    apart = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    predicted = language.predict(documents, language.fit(documents, learn_from=~apart))
+    return predicted.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary overlap in every document."""
+    return alignment.align(load(spark, root, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

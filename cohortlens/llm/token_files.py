@@ -12,6 +12,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from string import punctuation
@@ -32,53 +33,53 @@ from cohortlens.session import new_run_dir
 WHITE_SPACE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 #: Byte-level vocabularies never join a character to white space after it, so a text can be encoded piece by piece.
 PIECE = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 400_000
 SEQUENCES_PER_BATCH = 256
 
 
-class PieceEncoder:
-    """Encodes texts with a byte-level tokenizer of the tokenizers library, each distinct piece once.
+class PieceEncoder(dict):
+    """Encodes texts with a byte-level tokenizer of the tokenizers library; a dictionary from each piece to its ids.
 
-    Texts that name an added token (such as an end-of-text mark) are encoded
-    whole, since white space before it is split in another way.
+    A piece is encoded when it is first looked up. Once ``KNOWN_PIECES`` are
+    known they are set aside, and those still in use come back one by one. Texts
+    that name an added token (such as an end-of-text mark) are encoded whole,
+    since white space before it is split in another way.
     """
 
     def __init__(self, tokenizer: str, dtype: np.dtype):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer), dtype
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.model, self.characters = self.tokenizer.model, dict(enumerate(byte_characters()))
-        self.known: dict[str, bytes] = {}
+        self.tokenize, self.characters = self.tokenizer.model.tokenize, dict(enumerate(byte_characters()))
+        self.aside: dict[str, bytes] = {}
 
     def _encoded(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Encodes new pieces. Punctuation after a letter always has tokens of its own, so the same word
-        with and without it is encoded once."""
-        ends = {p: len(p.rstrip(punctuation)) for p in pieces}
-        cut = {p: (p[:n], p[n:]) for p, n in ends.items() if 0 < n < len(p) and p[n - 1].isalpha()}
-        new = pieces.difference(cut).union(*zip(*cut.values(), strict=True)).difference(self.known)
-        for piece in new:
-            # A word, with a space before it or not, is never split further: it goes to the model at once.
-            if piece[piece[0] == " " :].isalpha():
-                tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.characters))
-                self.known[piece] = np.array([t.id for t in tokens], self.dtype).tobytes()
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.aside.get(piece)
+        if ids is None:
+            word = piece.rstrip(punctuation)
+            if len(word) < len(piece) and word[-1:].isalpha():  # punctuation after a letter has tokens of its own
+                ids = self[word] + self[piece[len(word) :]]
+            elif piece[piece[0] == " " :].isalpha():  # a word is never split further: it goes to the model at once
+                ids = array(self.dtype.char, [t.id for t in self.tokenize(piece.encode().decode("latin-1").translate(self.characters))]).tobytes()
             else:
-                self.known[piece] = self._encoded(piece)
-        self.known.update((p, self.known[word] + self.known[mark]) for p, (word, mark) in cut.items())
+                ids = self._encoded(piece)
+        self[piece] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as the bytes of an array of ``dtype``."""
-        split = [None if any(token in text for token in self.added) else PIECE.findall(text) for text in texts]
-        pieces = {p for found in split for p in found or ()}
-        if len(self.known) > KNOWN_PIECES:  # go on with those in use
-            self.known = {p: self.known[p] for p in pieces if p in self.known}
-        if new := pieces.difference(self.known):
-            self._learn(new)
-        known = self.known
-        for text, found in zip(texts, split, strict=True):
-            yield self._encoded(text) if found is None else b"".join([known[p] for p in found])
+        for text in texts:
+            if len(self) > KNOWN_PIECES:
+                self.aside = dict(self)
+                self.clear()
+            if any(token in text for token in self.added):
+                yield self._encoded(text)
+            else:
+                yield b"".join([self[piece] for piece in PIECE.findall(text)])
 
 
 @lru_cache(maxsize=1)
