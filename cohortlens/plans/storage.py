@@ -7,6 +7,9 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,13 +18,14 @@ from cohortlens import schemas as S
 from cohortlens.operators import cleaning, scaling
 from cohortlens.operators.joins import null_safe_join
 from cohortlens.plans.scaling import training_rows
-from cohortlens.session import new_run_dir
+from cohortlens.session import cut_lineage, new_run_dir
 from cohortlens.sources import csv as C
 from cohortlens.sources import datasets, params, results
 from cohortlens.sources.cohort_files import store_files
 from cohortlens.sources.tables import load
 
 COHORT = S.COHORT
+SCORE_KEY = ["sujet", *COHORT, "Fiche", "methode"]
 
 
 def read_cohort_file(spark: SparkSession, path: str, schema: T.StructType = S.GRADE4_SCHEMA) -> DataFrame:
@@ -32,8 +36,8 @@ def read_cohort_file(spark: SparkSession, path: str, schema: T.StructType = S.GR
 
 def find_cohort_files(spark: SparkSession, root: str) -> DataFrame:
     """Every cohort file under ``root`` keyed by the subject, organisation, year,
-    moment and kind of its name, with its number of data lines."""
-    files = C.count_data_lines(spark, root)
+    moment and kind of its name, with its number of data records."""
+    files = C.count_data_records(spark, root)
     keys = C.file_keys(F.col("file_name"))
     return files.select(keys["sujet"].alias("sujet"), keys["Organisme"].alias("Organisme"),
                         keys["AnneePrediction"].alias("AnneePrediction"),
@@ -47,7 +51,7 @@ def ingest_cohort_files(spark: SparkSession, files_root: str, store_root: str,
     the accepted rows as a new raw version of each cohort.
 
     Returns one row per cohort that has a file, empty ones included: sujet,
-    cohort keys, version, data lines and rejected lines.
+    cohort keys, version, data records and rejected ones.
     """
     glob = f"{subject}_*_raw.csv"
     counts = store_files(C.read_lines(spark, files_root, recursive=True, glob=glob), store_root, schema)
@@ -150,7 +154,57 @@ def infer_raw_types(spark: SparkSession, files_root: str, schema: T.StructType =
                     subject: str = S.GRADE4) -> DataFrame:
     """The type that the values of each column of the raw cohort files suggest, beside the declared one."""
     declared = F.create_map(*[F.lit(x) for f in schema.fields for x in (f.name, f.dataType.simpleString())])
-    found = C.inferred_types(C.read_lines(spark, files_root, recursive=True, glob=f"{subject}_*_raw.csv"))
+    found = C.inferred_types(cut_lineage(C.records(C.read_lines(spark, files_root, recursive=True, glob=f"{subject}_*_raw.csv"))))
     return found.withColumn("declared_type", declared[F.col("column_name")]).select(
         "column_name", "n_values", "inferred_type", "declared_type",
         (F.col("inferred_type") == F.col("declared_type")).alias("agrees"), "loses_zeros")
+
+
+def load_delivered_files(spark: SparkSession, root: str, out_root: str | None = None, schema: T.StructType = S.GRADE4_SCHEMA) -> DataFrame:
+    """Loads the latest delivery of each cohort file, as typed records with their file and place in it.
+
+    Of deliveries with one file name the latest counts, then the highest id.
+    ``{out_root}/rejected=false`` holds the accepted records; under
+    ``rejected=true`` lie those with a value of another type or another number of
+    fields, with their file, place, text and the reason.
+    """
+    target = out_root or new_run_dir(spark, "delivered-files")
+    deliveries = load(spark, root, "cohort_files")
+    latest = deliveries.groupBy("file_name").agg(F.max(F.struct("received_at", "delivery_id")).alias("d")).select("d.delivery_id")
+    files = deliveries.join(latest, "delivery_id", "left_semi")
+    rows = cut_lineage(C.records(C.lines_of_texts(files, "file_name", "delivery_id", "content")))
+    typed = C.typed_rows(rows, C.file_headers(rows), schema, lenient=False)
+    columns = ["file_name", "record_no", *schema.fieldNames()]
+    loaded = typed.select(F.col("_file_name").alias("file_name"), F.col("record_no").cast("long").alias("record_no"), *schema.fieldNames(),
+                          F.col("_reason").alias("reason"), F.col("_record").alias("record"), F.col("_rejected").alias("rejected"))
+    loaded.write.partitionBy("rejected").parquet(target)
+    return spark.read.schema(loaded.schema).parquet(target).where("NOT rejected").select(*columns)
+
+
+def store_versions_concurrently(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """One job per school year stores its grade 4 rows, all at the same time and into one store.
+
+    Returns the version that each year's job got for each of its cohorts.
+    """
+    store = store_root or new_run_dir(spark, "shared-datasets")
+    rows = load(spark, root, "pupils_g4")
+    years = [r[0] for r in rows.select("Annee").distinct().collect()]
+
+    def write(year: str | None) -> DataFrame:
+        written = datasets.write_version(rows.where(F.col("Annee").eqNullSafe(F.lit(year))), store, "raw", "none", COHORT)
+        return written.select(*COHORT, F.lit(year).cast("string").alias("Annee"), "version", "n_rows")
+
+    with ThreadPoolExecutor(max(1, len(years))) as jobs:
+        return reduce(DataFrame.unionByName, jobs.map(write, years))
+
+
+def publish_scores_in_batches(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """Sends each run's scores to the results table, runs in ascending order; a pupil's latest score stays.
+
+    Returns how many pupils each batch inserted, replaced and left alone.
+    """
+    table = table_root or new_run_dir(spark, "published-scores")
+    scores = load(spark, root, "model_scores")
+    for run in sorted(r[0] for r in scores.select("run_no").distinct().collect()):
+        results.merge_batch(scores.where(F.col("run_no") == run), table, str(run), SCORE_KEY, ["scored_at", "score_id"])
+    return results.sent_batches(spark, table).select(F.col("batch").cast("long").alias("run_no"), "n_inserted", "n_replaced", "n_ignored")

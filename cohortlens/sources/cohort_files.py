@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from cohortlens import schemas as S
 from cohortlens.operators.cleaning import nan_to_null
 from cohortlens.operators.joins import null_safe_join
+from cohortlens.session import cut_lineage
 from cohortlens.sources import csv as C
 from cohortlens.sources import datasets
 
@@ -17,15 +18,15 @@ def store_files(lines: DataFrame, store_root: str, schema: T.StructType, batch:
     """Stores the typed rows of cohort files as a new raw version of each cohort.
 
     Cohort keys come from the file names; files with another kind of name are
-    left out. Lines with a value that does not parse are rejected, not stored.
-    Returns one row per cohort: keys, version (0 if nothing was stored), data
-    lines and rejected lines. The lines are parsed once: rejected ones are
-    those that the store did not get.
+    left out. Records with a value that does not parse, or with another number
+    of fields than their header, are rejected, not stored. Returns one row per
+    cohort: keys, version (0 if nothing was stored), data records and rejected
+    ones, which are those that the store did not get.
     """
-    lines = lines.where(F.col("_file_name").rlike(C.COHORT_FILE_PATTERN))
+    rows = cut_lineage(C.records(lines.where(F.col("_file_name").rlike(C.COHORT_FILE_PATTERN))))
     keys = C.file_keys(F.col("_file_name"))
-    headers = C.file_headers(lines)
-    typed = C.typed_rows(lines, headers, schema)
+    headers = C.file_headers(rows)
+    typed = C.typed_rows(rows, headers, schema)
     accepted = nan_to_null(typed.where(~F.col("_rejected")).select(
         *[keys[c].alias(c) if c in S.COHORT else F.col(c) for c in schema.fieldNames()]))
     written = datasets.write_version(accepted, store_root, "raw", "none", S.COHORT, batch)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,13 @@ COHORT_FILE_PATTERN = (r"^(ERE[0-9]+P)_(?:([A-Za-z][A-Za-z0-9]*(?:_[A-Za-z][A-Za
                        r"([0-9]+)_([0-9]{4})_([0-9]+)_(raw_label|raw|prediction)\.csv$")
 COHORT_FILE_GLOB = "ERE*P_*.csv"
 
+LINE_END = "\n"
+#: A field in quotes, where doubled quotes stand for one, and any field with the comma before it.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD = rf",({QUOTED}(?=,|\z)|[^,]*+)"
+INTEGER = r"^-?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def file_keys(file_name: Column) -> dict[str, Column]:
     """sujet, methode, Organisme, AnneePrediction, Precision and kind parsed from a file name."""
@@ -24,96 +31,140 @@ def file_keys(file_name: Column) -> dict[str, Column]:
             for k, n in enumerate(names)}
 
 
-def _reader(spark: SparkSession, recursive: bool, glob: str | None):
-    r = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if recursive:
-        r = r.option("recursiveFileLookup", True)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
-    return r
-
-
 def lines_of(source: DataFrame) -> DataFrame:
-    """The non-empty text lines of a read or stream of text files, with the file each comes from."""
+    """The lines of a read or stream of text files, with the file and the part of it each comes from."""
     return source.select(
         "value", F.col("_metadata.file_name").alias("_file_name"), F.col("_metadata.file_path").alias("_file_path"),
-        F.col("_metadata.file_block_start").alias("_block_start")).where(F.trim("value") != "")
+        F.col("_metadata.file_block_start").alias("_block_start"))
 
 
 def read_lines(spark: SparkSession, path: str, recursive: bool = False, glob: str | None = None) -> DataFrame:
-    r = spark.read.option("recursiveFileLookup", recursive)
+    r = spark.read.option("recursiveFileLookup", recursive).option("lineSep", LINE_END)
     if glob:
         r = r.option("pathGlobFilter", glob)
     return lines_of(r.text(path))
 
 
-def _fields(line: str, width: int) -> Column:
-    return F.from_csv(line, ", ".join(f"_c{k} STRING" for k in range(width)))
+def lines_of_texts(texts: DataFrame, name: str, key: str, content: str) -> DataFrame:
+    """The lines of files whose whole text is in the column ``content``. ``key`` tells files of equal name apart."""
+    return texts.select(F.col(name).alias("_file_name"), F.col(key).cast("string").alias("_file_path"), F.lit(0).cast("long").alias("_block_start"),
+                        F.posexplode(F.split(content, LINE_END, -1)).alias("_row", "value"))
 
 
-def _in_order(parsed: str, width: int) -> Column:
-    return F.array(*[F.col(f"{parsed}._c{k}") for k in range(width)])
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Lines with the number of the record they belong to (``record_no``, 0 for the header) and whether that has more lines.
 
+    A line begins a record unless an odd number of quotes stands before it in
+    its file. Quotes are counted within each part of a file, then over the
+    parts, so that a large file is read by many tasks.
+    """
+    if "_row" not in lines.columns:
+        lines = lines.withColumn("_row", F.monotonically_increasing_id())
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    part = ["_file_path", "_block_start"]
+    so_far = Window.partitionBy(*part).orderBy("_row")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    rows = lines.withColumns({"_odd": quotes % 2, "_blank": F.col("value").isin("", "\r")})
+    rows = rows.withColumn("_open", F.coalesce(F.sum("_odd").over(before), F.lit(0)) % 2)
+    # the count of records for a part that begins outside quotes, and for one that begins inside
+    begun = {f"_begun{k}": F.sum(((F.col("_open") == k) & ~F.col("_blank")).cast("int")).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) for k in (0, 1)}
+    rows = rows.withColumns(begun)
+    parts = Window.partitionBy("_file_path").orderBy("_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    state = (rows.groupBy(*part).agg(F.sum("_odd").alias("_odds"), *[F.max(c).alias(c) for c in begun])
+             .withColumn("_inside", F.coalesce(F.sum("_odds").over(parts), F.lit(0)) % 2)
+             .withColumn("_records", F.when(F.col("_inside") == 0, F.col("_begun0")).otherwise(F.col("_begun1")))
+             .select(*part, "_inside", F.coalesce(F.sum("_records").over(parts), F.lit(0)).alias("_earlier")))
+    rows = rows.join(state, part)
+    outside = F.col("_open") == F.col("_inside")
+    number = F.col("_earlier") + F.when(F.col("_inside") == 0, F.col("_begun0")).otherwise(F.col("_begun1")) - 1
+    return rows.where(~(outside & F.col("_blank"))).select(
+        "value", "_file_name", *part, "_row", number.alias("record_no"), (~outside | (F.col("_odd") == 1)).alias("_long"))
+
+
+def records(lines: DataFrame) -> DataFrame:
+    """The records of delimited files: ``value`` is the record's text and ``record_no`` its place, 0 for the header.
+
+    Line breaks inside quotes belong to their field; lines end with CRLF or LF;
+    empty lines are no records. A file whose last quote is never closed ends in
+    one long record.
+    """
+    rows, key = _numbered(lines), ["_file_name", "_file_path", "record_no"]
+    parts = F.array_sort(F.collect_list(F.struct("_block_start", "_row", "value")))
+    joined = rows.where("_long").groupBy(*key).agg(F.array_join(F.transform(parts, lambda x: x["value"]), LINE_END).alias("value"))
+    whole = rows.where(~F.col("_long")).select(*key, "value").unionByName(joined)
+    return whole.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header line, the column ``names`` in it and the number of data lines.
 
-    Rows of one block of a file keep their order within a task, so the header
-    is the line of smallest row number in the file's first block. The table is
-    small and read several times, so its lineage is cut.
-    """
-    first = F.when(F.col("_block_start") == 0, F.monotonically_increasing_id())
-    headers = cut_lineage(lines.withColumn("_row", first).groupBy("_file_path", "_file_name").agg(
-        F.min_by("value", "_row").alias("_header"), (F.count(F.lit(1)) - 1).alias("n_rows")))
-    width = headers.agg(F.max(F.size(F.split("_header", ",")))).first()[0] or 1
-    parsed = headers.withColumn("_names", _fields("_header", width))
-    return parsed.withColumn("_names", F.filter(_in_order("_names", width), lambda x: x.isNotNull()))
+def fields_of(record: Column) -> Column:
+    """The fields of a record's text: quotes around a field are removed and doubled ones halved; an empty field is null."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), F.lit(1))
+    return F.transform(found, lambda f: F.nullif(F.when(f.rlike(f"^{QUOTED}\\z"), F.replace(
+        F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f), F.lit("")))
 
 
-def values_by_name(lines: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
-    """Every data line with the text of the columns ``names``, whatever their order in its file.
+def file_headers(rows: DataFrame) -> DataFrame:
+    """One row per file: the column ``names`` in its header and the number of data records.
 
-    Where each column stands is worked out once per file. A column that a file
-    lacks is null there; a line that repeats the header isn't data.
+    The table is small and read several times, so its lineage is cut.
     """
-    width = headers.agg(F.max(F.size("_names"))).first()[0] or 1
-    places = headers.select("_file_path", "_header", F.transform(
-        F.array(*map(F.lit, names)), lambda n: F.array_position("_names", n).cast("int") - 1).alias("_places"))
-    rows = lines.join(places, "_file_path").where(F.col("value") != F.col("_header"))
-    # Generators, not plain columns: the optimizer would copy the parsing of a line into every use of a value.
-    rows = rows.select("_file_name", "_file_path", "_places", F.inline(F.array(_fields("value", width))))
-    rows = rows.select("_file_name", "_file_path", "_places", F.explode(F.array(
-        F.array(*[F.col(f"_c{k}") for k in range(width)]))).alias("_values"))
-    return rows.select(*[F.get("_values", F.col("_places")[k]).alias(n) for k, n in enumerate(names)],
-                       "_file_name", "_file_path")
+    header = F.max(F.when(F.col("record_no") == 0, F.regexp_replace("value", "^\ufeff", "")))
+    return cut_lineage(rows.groupBy("_file_path", "_file_name").agg(
+        fields_of(header).alias("_names"), F.max("record_no").cast("long").alias("n_rows")))
 
 
-def typed_rows(lines: DataFrame, headers: DataFrame, schema: T.StructType) -> DataFrame:
-    """Data lines with each column cast to the type that ``schema`` declares for its name.
+def values_by_name(rows: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
+    """Every data record with the text of the columns ``names``, whatever their order in its file.
 
-    Text keeps leading zeros. A non-empty value that does not parse becomes
-    null and sets ``_rejected``; empty fields are null. Fails if a file lacks a
-    declared column. Adds ``_file_name`` and ``_file_path``.
+    Where each column stands is worked out once per file. A column that a file
+    lacks is null there. ``_n_fields`` and ``_n_columns`` are the lengths of the record and of its header.
+    """
+    places = headers.select("_file_path", F.size("_names").alias("_n_columns"), F.transform(
+        F.array(*map(F.lit, names)), lambda n: F.array_position("_names", n).cast("int") - 1).alias("_places"))
+    rows = rows.where("record_no > 0").join(places, "_file_path")
+    # A generator, not a plain column: the optimizer would copy the splitting of a record into every use of a value.
+    rows = rows.select(*rows.columns, F.explode(F.array(fields_of(F.col("value")))).alias("_values"))
+    place = [F.col("_places")[k] for k in range(len(names))]
+    return rows.select(*[F.when(p >= 0, F.get("_values", p)).alias(n) for p, n in zip(place, names, strict=True)], "_file_name", "_file_path",
+                       "record_no", F.col("value").alias("_record"), F.size("_values").alias("_n_fields"), "_n_columns")
+
+
+def typed_rows(rows: DataFrame, headers: DataFrame, schema: T.StructType, *, lenient: bool = True) -> DataFrame:
+    """Data records with each column cast to the type that ``schema`` declares for its name.
+
+    Text keeps leading zeros; empty fields are null. A record with a value that
+    does not parse, or with more or fewer fields than the header, is
+    ``_rejected`` and ``_reason`` says why; such a value becomes null. Numbers
+    are digits with an optional sign, point and exponent. ``lenient`` allows
+    spaces around them and 9.0 for a whole number, and fails if a file lacks a
+    declared column; otherwise that column is null. Adds ``_file_name``,
+    ``_file_path``, ``record_no`` and the text of rejected records as ``_record``.
     """
     names = schema.fieldNames()
-    lacking = headers.select("_file_name", F.array_except(F.array(*map(F.lit, names)), "_names").alias("missing"))
-    lacking = lacking.where(F.size("missing") > 0).first()
-    if lacking:
-        raise ValueError(f"{lacking['_file_name']} lacks declared columns: {', '.join(lacking['missing'])}")
-    values = values_by_name(lines, headers, names)
+    if lenient:
+        lacking = headers.select("_file_name", F.array_except(F.array(*map(F.lit, names)), "_names").alias("missing"))
+        lacking = lacking.where(F.size("missing") > 0).first()
+        if lacking:
+            raise ValueError(f"{lacking['_file_name']} lacks declared columns: {', '.join(lacking['missing'])}")
+    values = values_by_name(rows, headers, names)
+    reasons = [F.when(F.col("_n_fields") != F.col("_n_columns"), F.format_string("%d fields, the header has %d", "_n_fields", "_n_columns"))]
     # one check for all columns of a type keeps the generated code small
-    rejected = F.lit(False)
-    for kind in {f.dataType for f in schema.fields if not isinstance(f.dataType, T.StringType)}:
-        texts = F.array(*[F.col(f.name) for f in schema.fields if f.dataType == kind])
-        rejected = rejected | F.exists(texts, lambda x: F.coalesce((F.trim(x) != "") & _parsed(x, kind).isNull(), F.lit(False)))
-    return values.select(*[_parsed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields],
-                         rejected.alias("_rejected"), "_file_name", "_file_path")
-
-
-def _parsed(text: Column, kind: T.DataType) -> Column:
+    for kind in dict.fromkeys(f.dataType for f in schema.fields if not isinstance(f.dataType, T.StringType)):
+        texts = F.array(*[F.struct(F.lit(f.name).alias("name"), F.col(f.name).alias("text")) for f in schema.fields if f.dataType == kind])
+        wrong = F.get(F.filter(texts, lambda x: F.coalesce(F.trim(x["text"]) != "", F.lit(False)) & _parsed(x["text"], kind, lenient).isNull()
+                               | (F.lit(not lenient) & F.coalesce(F.trim(x["text"]) == "", F.lit(False)))), F.lit(0))
+        reasons.append(F.when(wrong.isNotNull(), F.format_string(f"%s is not a {kind.simpleString()}: %s", wrong["name"], wrong["text"])))
+    values = values.withColumn("_reason", F.coalesce(*reasons))
+    return values.select(*[_parsed(F.col(f.name), f.dataType, lenient).alias(f.name) for f in schema.fields],
+                         F.col("_reason").isNotNull().alias("_rejected"), "_reason", "_file_name", "_file_path", "record_no",
+                         F.when(F.col("_reason").isNotNull(), F.col("_record")).alias("_record"))
+
+
+def _parsed(text: Column, kind: T.DataType, lenient: bool) -> Column:
     """The value that ``text`` holds, null if it is none of this type; text stays as it is."""
     if isinstance(kind, T.StringType):
         return text
+    if not lenient:
+        return F.when(text.rlike(INTEGER if isinstance(kind, T.IntegralType) else DECIMAL), text.try_cast(kind))
     value = F.trim(text).try_cast(kind)
     if isinstance(kind, T.IntegralType):  # 9.0 is how some tools write 9 in a column with gaps
         number = F.trim(text).try_cast("double")
@@ -123,48 +174,40 @@ def _parsed(text: Column, kind: T.DataType) -> Column:
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, *, recursive: bool = False,
                    glob: str | None = None) -> DataFrame:
-    """Delimited files with a header, typed by header name; the column order may differ between files."""
-    lines = read_lines(spark, path, recursive, glob)
-    return typed_rows(lines, file_headers(lines), schema)
-
-
-INTEGER = r"^-?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    """Delimited files with a header, typed by header name, record by record; the column order may differ between files."""
+    rows = records(read_lines(spark, path, recursive, glob))
+    return typed_rows(rows, file_headers(rows), schema).orderBy("_file_path", "record_no")
 
 
-def inferred_types(lines: DataFrame) -> DataFrame:
+def inferred_types(rows: DataFrame) -> DataFrame:
     """For each column of the files: its non-empty values, the narrowest of bigint, double and
     string that holds them all, and whether that type would lose leading zeros.
 
-    One pass over the lines counts the values of each kind for all columns at
+    One pass over the records counts the values of each kind for all columns at
     once. White space isn't trimmed, so ' 1' is text; a column without values
     has no type.
     """
-    headers = file_headers(lines)
-    names = sorted(r[0] for r in headers.select(F.explode("_names")).distinct().collect())
+    headers = file_headers(rows)
+    names = sorted(r[0] for r in headers.select(F.explode("_names")).distinct().collect() if r[0])
 
     def counts(c: str) -> Column:
-        v = F.nullif(F.col(f"`{c}`"), F.lit(""))
+        v = F.col(f"`{c}`")
         whole = v.rlike(INTEGER) & v.try_cast("bigint").isNotNull()
         return F.struct(F.lit(c).alias("column_name"), F.count(v).alias("n_values"), F.count_if(whole).alias("whole"),
                         F.count_if(v.rlike(DECIMAL)).alias("decimal"), F.count_if(v.rlike("^0[0-9]")).alias("zeros"))
 
-    per_column = values_by_name(lines, headers, names).agg(F.array(*map(counts, names)).alias("c")).select(F.inline("c"))
+    per_column = values_by_name(rows, headers, names).agg(F.array(*map(counts, names)).alias("c")).select(F.inline("c"))
     n = F.col("n_values")
     kind = F.when(n == 0, None).when(F.col("whole") == n, "bigint").when(F.col("decimal") == n, "double").otherwise("string")
     return per_column.select("column_name", "n_values", kind.alias("inferred_type"),
                              (F.coalesce(kind != "string", F.lit(False)) & (F.col("zeros") > 0)).alias("loses_zeros"))
 
 
-def count_data_lines(spark: SparkSession, root: str, glob: str = COHORT_FILE_GLOB) -> DataFrame:
-    """Data lines (after the header) of every file under ``root`` whose name fits the
+def count_data_records(spark: SparkSession, root: str, glob: str = COHORT_FILE_GLOB) -> DataFrame:
+    """Data records (after the header) of every file under ``root`` whose name fits the
     cohort file pattern; other files are pruned from the scan by their name."""
-    one = T.StructType([T.StructField("_first", T.StringType(), True)])
-    rows = (_reader(spark, True, glob).option("enforceSchema", True).schema(one).csv(root)
-            .select(F.col("_metadata.file_name").alias("file_name"),
-                    F.col("_metadata.file_path").alias("file_path")))
-    counted = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows"))
-    return list_files(spark, root, glob).join(counted, "file_path", "left").select(
+    counted = _numbered(read_lines(spark, root, True, glob)).groupBy("_file_path").agg(F.max("record_no").alias("n_rows"))
+    return list_files(spark, root, glob).join(counted, F.col("file_path") == F.col("_file_path"), "left").select(
         "file_path", "file_name", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from cohortlens import schemas as S
 from cohortlens.sources.cohort_files import store_files
-from cohortlens.sources.csv import lines_of
+from cohortlens.sources.csv import LINE_END, lines_of
 
 BATCH = "ingest_batch"
 
@@ -33,7 +33,7 @@ def run_incoming_ingest(spark: SparkSession, incoming: str, checkpoint: str, sto
     with its data lines and rejected lines.
     """
     stream = (spark.readStream.option("pathGlobFilter", f"{subject}_*_raw.csv")
-              .option("maxFilesPerTrigger", files_per_batch).text(incoming))
+              .option("lineSep", LINE_END).option("maxFilesPerTrigger", files_per_batch).text(incoming))
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         counts = store_files(batch, store_root, schema, batch=f"{checkpoint}#{epoch}")

@@ -152,7 +152,7 @@ def test_types_inferred_from_files(spark, tmp_path):
     # made-up files with different column orders
     (tmp_path / "ERE4P_1_2020_0_raw.csv").write_text("Fiche,a,b,c,d\n001,1,2,,x\n002,-3,2.5,,1\n")
     (tmp_path / "ERE4P_2_2020_0_raw.csv").write_text("d,c,b,a,Fiche\n 1,,1e3,99999999999999999999,3\n")
-    got = {r["column_name"]: tuple(r)[1:] for r in C.inferred_types(C.read_lines(spark, str(tmp_path))).collect()}
+    got = {r["column_name"]: tuple(r)[1:] for r in C.inferred_types(C.records(C.read_lines(spark, str(tmp_path)))).collect()}
     assert got == {"Fiche": (3, "bigint", True), "a": (3, "double", False), "b": (3, "double", False),
                    "c": (0, None, False), "d": (3, "string", False)}
 
