@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from cohortlens.llm.common import stored
 
 SHINGLE, CONTAINMENT = 5, 0.8
+#: Shorter items, such as a bare "yes", are found in texts that have nothing to do with the benchmark.
+LEAST_WORDS = 8
 
 
 def words(text: str | Column) -> Column:
@@ -46,15 +48,16 @@ def hash_of_shingle(shingle: Column) -> Column:
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-               item_column: str = "item_id", item_text_column: str = "text", containment: float = CONTAINMENT) -> DataFrame:
+               item_column: str = "item_id", item_text_column: str = "text", containment: float = CONTAINMENT,
+               least_words: int = LEAST_WORDS) -> DataFrame:
     """One row for each document and test item found in it: ``id_column``, ``item_column``, ``containment``
     (share of the item's shingles in the document) and ``n_shingles`` (of the item).
 
-    An item of fewer than five words is one shingle of all its words; an item
-    without words is never found. Rows of equal id count as one document and equal
+    An item of fewer than ``least_words`` words is never found; :func:`short_items`
+    lists them. If shorter ones are asked for, fewer than five words are one shingle. Rows of equal id count as one document and equal
     item ids as one item, with the largest containment; null ids are ids like any other.
     """
-    items = benchmark.select(F.col(item_column).alias("item"), words(item_text_column).alias("words")).where(F.size("words") > 0)
+    items = benchmark.select(F.col(item_column).alias("item"), words(item_text_column).alias("words")).where(F.size("words") >= max(1, least_words))
     items = items.withColumn("width", F.least(F.size("words"), F.lit(SHINGLE)))
     items = stored(items.select("item", "width", "words", shingles("words", F.col("width")).alias("item_shingles")).distinct(), "benchmark-items")
     widths = [r[0] for r in items.select("width").distinct().collect()]
@@ -83,7 +86,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "found.*"))
 
 
+def short_items(benchmark: DataFrame, text_column: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """The test items with too few words to be told from ordinary text, which :func:`find_leaks` doesn't look for."""
+    return benchmark.where(F.size(words(text_column)) < least_words)
+
+
 def drop_leaked(documents: DataFrame, leaks: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``documents`` without those that :func:`find_leaks` names."""
     leaked = leaks.select(F.col(id_column).alias("_leaked")).distinct()
-    return documents.join(leaked, F.col(id_column).eqNullSafe(F.col("_leaked")), "left_anti")
+    return documents.join(leaked, documents[id_column].eqNullSafe(leaked["_leaked"]), "left_anti")

@@ -78,15 +78,15 @@ def repeated_filter(texts: DataFrame, min_characters: int = MIN_CHARACTERS) -> B
 
 
 def drop_repeated_lines(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                        min_characters: int = MIN_CHARACTERS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+                        min_characters: int = MIN_CHARACTERS, min_documents: int = MIN_DOCUMENTS, counts: bool = True) -> DataFrame:
     """``df`` without the lines that occur in ``min_documents`` documents or more, except in the document of
-    the largest id that has them; with ``n_lines`` (before) and ``n_dropped``.
+    the largest id that has them; with ``n_lines`` (before) and ``n_dropped`` unless ``counts`` is false.
 
     Documents are told apart by id: rows of equal id count once, and all rows with a
     null id count as one document that never keeps a repeated line. Shorter lines
     always stay. A null text counts as one empty line.
     """
-    if taken := {"n_lines", "n_dropped"} & set(df.columns):
+    if taken := {"n_lines", "n_dropped"} & set(df.columns if counts else ()):
         raise ValueError(f"the table already has the columns {sorted(taken)}")
     texts = df.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text"))
     seen = repeated_filter(texts.select("text"), min_characters)
@@ -109,11 +109,13 @@ def drop_repeated_lines(df: DataFrame, id_column: str = "doc_id", text_column: s
     suspect = stored(texts.mapInArrow(suspects, f"id {kind}, version long, line int, key binary"), "repeated-lines")
     repeated = (suspect.groupBy("key").agg(F.count_distinct(F.struct("id")).alias("n"), F.max("id").alias("keeper"))
                 .where(F.col("n") >= min_documents).select("key", "keeper"))
+    repeated = stored(repeated, "repeated-keys")  # a join right after the grouping would keep a common line's rows in one task
     dropped = (suspect.join(repeated, "key").where(~F.col("id").eqNullSafe(F.col("keeper")))
                .groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_set("line").alias("_lines")))
     lines = F.split(F.coalesce(text_column, F.lit("")), "\n")
-    kept = F.filter(lines, lambda _, n: ~F.array_contains("_lines", n))
-    joined = df.join(dropped, F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text_column) == F.col("_version")), "left")
-    return joined.select(*(F.when(F.col("_lines").isNull(), F.coalesce(text_column, F.lit(""))).otherwise(F.array_join(kept, "\n")).alias(c)
-                           if c == text_column else df[c] for c in df.columns),
-                         F.size(lines).cast("long").alias("n_lines"), F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_dropped"))
+    gone = dropped["_lines"]
+    kept = F.filter(lines, lambda _, n: ~F.array_contains(gone, n))
+    joined = df.join(dropped, df[id_column].eqNullSafe(dropped["_id"]) & (F.xxhash64(df[text_column]) == dropped["_version"]), "left")
+    numbers = [F.size(lines).cast("long").alias("n_lines"), F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_dropped")]
+    return joined.select(*(F.when(gone.isNull(), F.coalesce(text_column, F.lit(""))).otherwise(F.array_join(kept, "\n")).alias(c)
+                           if c == text_column else df[c] for c in df.columns), *(numbers if counts else ()))

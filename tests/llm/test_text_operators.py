@@ -261,7 +261,7 @@ def test_decontamination_equals_the_plain_version(spark, texts, documents):
             share = len(own & shingles(plain_words(text), min(5, len(words)))) / len(own)
             if share >= 0.8:
                 want[doc_id, n] = round(share, 6)
-    found = decontamination.find_leaks(documents, benchmark)
+    found = decontamination.find_leaks(documents, benchmark, least_words=1)
     assert {(r["doc_id"], r["item_id"]): round(r["containment"], 6) for r in found.collect()} == want and len(want) > 30
     kept = decontamination.drop_leaked(documents, found)
     assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in documents.collect()} - {d for d, _ in want}
