@@ -74,15 +74,16 @@ def school_year(ts: str | Column) -> Column:
 
 
 def prediction_dates(year: str | Column) -> tuple[Column, Column, Column]:
-    """Default planned prediction dates of school year Y, at midnight:
+    """Default planned prediction dates of school year Y, at midnight UTC:
     Y-09-01, Y-12-15 and (Y+1)-04-15. Null unless Y is four digits."""
     y = _col(year)
     yi = F.when(y.rlike("^[0-9]{4}$"), y.cast("int"))
-    return (
-        F.make_date(yi, F.lit(9), F.lit(1)).cast("timestamp"),
-        F.make_date(yi, F.lit(12), F.lit(15)).cast("timestamp"),
-        F.make_date(yi + 1, F.lit(4), F.lit(15)).cast("timestamp"),
-    )
+    zero = F.lit(0)
+
+    def midnight(y: Column, month: int, day: int) -> Column:
+        return F.make_timestamp(y, F.lit(month), F.lit(day), zero, zero, zero, F.lit("UTC"))
+
+    return midnight(yi, 9, 1), midnight(yi, 12, 15), midnight(yi + 1, 4, 15)
 
 
 def grid_thresholds(size: int = GRID_SIZE, step: float = GRID_STEP) -> list[float]:

@@ -14,21 +14,27 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import nan_to_null
 from cohortlens.operators.joins import null_safe_join
+from cohortlens.operators.quantiles import exact_quantiles
 
 
 def fit_scaler(train: DataFrame, features: Sequence[str], by: Sequence[str],
                quantile_range: tuple[float, float] = (0.0, 100.0),
-               approx: bool = False, accuracy: int = 10000) -> DataFrame:
+               approx: bool = False, accuracy: int = 10000, continuous: bool = False) -> DataFrame:
     """center = median, scale = high quantile minus low quantile, per group and feature.
 
     NaN and null values are skipped; quantiles interpolate linearly between
     order statistics (exact), or are values of the data within a rank error
     of n / accuracy (``approx``). The default range gives max minus min. A
     scale of 0 becomes 1; a feature without values gets null parameters.
-    Exact quantiles keep one count per distinct value of a group, which suits
-    marks and counts; use ``approx`` for continuous features.
+    Exact quantiles keep one count per distinct value of a group in a task, which
+    suits marks and counts. ``continuous`` finds the same values by range counts,
+    for features with many distinct values in large groups.
     """
     lo, hi = quantile_range[0] / 100.0, quantile_range[1] / 100.0
+    if continuous:
+        q, spread = F.col("quantiles"), F.col("quantiles")[2] - F.col("quantiles")[0]
+        return exact_quantiles(train, features, by, [lo, 0.5, hi]).select(
+            *by, "feature", "n_values", q[1].alias("center"), F.when(spread == 0, F.lit(1.0)).otherwise(spread).alias("scale"))
     aggs: list[Column] = []
     for k, f in enumerate(features):
         x = nan_to_null(f)

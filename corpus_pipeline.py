@@ -18,12 +18,13 @@ from cohortlens.sources.tables import load
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity is below the border, learned from the labelled ones."""
     model = toxicity.fit(docs, load(spark, sf_dir, "labels"), learn_from=~held_out())
-    return toxicity.score(docs, model, score_column="_toxicity").where(F.col("_toxicity") < toxicity.BORDER_SCORE).select(docs.columns)
+    score = "toxicity" + "_" * max(map(len, docs.columns))  # a name that no column has
+    return toxicity.score(docs, model, score_column=score).where(F.col(score) < toxicity.BORDER_SCORE).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that another document keeps; ``n_chars`` follows the text."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    kept = line_dedup.drop_repeated_lines(docs, counts=False)
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
