@@ -1,6 +1,7 @@
 """Each corpus operator against a plain version over the same small documents."""
 
 import os
+import time
 import zlib
 from collections import defaultdict
 
@@ -349,6 +350,37 @@ def test_html_marks_only_weigh_the_text():
         assert html_text.main_text(html) == "\n\n".join(paragraphs)
 
 
+PARAGRAPHS = [f"Paragraph {n} of ordinary length, as articles have them, in plain words." for n in range(6)]
+BODY, MENU = "".join(f"<p>{p}</p>" for p in PARAGRAPHS), "<nav>" + "<li><a href='/a'>Elsewhere</a>" * 4 + "</nav>"
+
+
+@pytest.mark.parametrize("html, last", [
+    (f"<article>{BODY}<p title=\"a\"b\">A stray quote.</p></article>", "A stray quote."),
+    (f"<article>{BODY}<p title='a > b'>Quoted.</p></article>", "Quoted."),
+    (f"<article>{BODY}<div class='share-price'>It rose.</div><div class='share-buttons'>Tell others</div></article>", "It rose."),
+    (f"<article>{BODY}</article><article><h3>Another story</h3><p>A teaser.</p></article>", None),
+    (f"<div>{BODY}{MENU}<p>The end.</p></div><p>Made by us.</p>", "The end."),
+    (f"<article>{BODY}<p>One <span class=ad>Buy!</span></p><b><p>Two</b></p></article>", "One\n\nTwo"),
+    (f"<article>{BODY}<p>&#{'9' * 5000};&#{'0' * 5000}65;</p></article>", "\ufffdA"),
+])
+def test_html_of_common_markup(html, last):
+    assert html_text.main_text(html) == "\n\n".join(PARAGRAPHS + [last] * (last is not None))
+
+
+def test_html_windows_choose_the_text_where_nothing_is_marked():
+    links = "<div><a href='/b'>Elsewhere on this site</a></div>" * 4
+    notes = f"{links}<div>Fine day</div>{links}"
+    html = f"{notes}<div>{BODY}</div>{notes}"
+    assert html_text.main_text(html) == "\n\n".join(PARAGRAPHS)
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", "<nav><p>", "<li><ul>", "<script>", "<b><div></b>", "&#0", "<article>"])
+def test_html_time_grows_with_the_page(part):
+    begun = time.process_time()
+    html_text.main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - begun < 30
+
+
 def test_html_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p"), (4, "<article>a<script>b"), (5, page(""))], "page_id long, html string")
     got = {r["page_id"]: r["text"] for r in html_text.extract(pages).collect()}
