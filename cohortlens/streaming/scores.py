@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from cohortlens import schemas as S
 from cohortlens.functions import nan_to_null, utc_day
+from cohortlens.operators.joins import null_safe_join
 from cohortlens.operators.scores import PUPIL, scored_confusion
 from cohortlens.streaming import snapshots
 
@@ -78,29 +79,68 @@ def latest_scores(stream: DataFrame) -> DataFrame:
 
 
 COUNT_KEY = ["methode", "Organisme", "AnneePrediction", "Precision"]
+COUNTS = ["tn", "fp", "fn", "tp"]
+#: After so many micro-batches their scores are merged into one table.
+MERGE_AFTER = 16
+
+
+def last_counted(rows: DataFrame) -> DataFrame:
+    """The score and label with which each pupil was counted last, per method."""
+    return rows.groupBy(*PUPIL_METHOD).agg(F.max("counted").alias("counted"))
+
+
+def counted_before(spark: SparkSession, root: str, epoch: int) -> tuple[DataFrame | None, int]:
+    """The scores counted before micro-batch ``epoch``, and how many micro-batches came since the last merge.
+
+    Reads the last merged table and the micro-batches after it, never those that it holds already.
+    """
+    merged = [e for e in snapshots.epochs(spark, os.path.join(root, "merged")) if e < epoch][-1:]
+    since = [e for e in snapshots.epochs(spark, os.path.join(root, "changed")) if max(merged, default=-1) < e < epoch]
+    paths = [snapshots.path(os.path.join(root, kind), e) for kind, of in (("merged", merged), ("changed", since)) for e in of]
+    return (last_counted(spark.read.parquet(*paths)) if paths else None), len(since)
+
+
+def count_changes(changed: DataFrame, before: DataFrame | None, counts: DataFrame | None, threshold: float) -> DataFrame:
+    """``counts`` with the scores of ``changed`` added and those taken back with which the same pupils were counted before."""
+
+    def counted(rows: DataFrame) -> DataFrame:
+        scored = rows.select(*PUPIL_METHOD, "counted.probability", "counted.label")
+        return scored_confusion(scored.where(F.col("probability").between(0.0, 1.0) & F.col("label").isNotNull()), COUNT_KEY, threshold)
+
+    parts = counted(changed)
+    if before is not None:
+        replaced = null_safe_join(before, changed.select(PUPIL_METHOD), PUPIL_METHOD, "left_semi")
+        parts = parts.unionByName(counted(replaced).select(*COUNT_KEY, *((-F.col(c)).alias(c) for c in COUNTS)))
+    if counts is not None:
+        parts = parts.unionByName(counts)
+    summed = parts.groupBy(*COUNT_KEY).agg(*(F.sum(c).alias(c) for c in COUNTS))
+    return summed.where(" + ".join(COUNTS) + " > 0")
 
 
 def run_score_confusion(spark: SparkSession, source: str, labels: DataFrame, checkpoint: str,
                         sink: str, threshold: float = 0.5, subject: str = S.GRADE4,
-                        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None, merge_after: int = MERGE_AFTER) -> DataFrame:
     """Running confusion counts per method and cohort over the latest score of each pupil of ``subject``.
 
-    A micro-batch adds the latest scores that it changed to a table beside the
-    counts and derives the counts from that table, where a pupil's latest row
-    wins. No clock is involved and a replayed micro-batch writes the same rows
-    again, so a restart cannot change the result. ``labels`` is (sujet, cohort
-    keys, Fiche, label) with one label per pupil.
+    A micro-batch stores the scores that it changed and updates the counts of the
+    one before: it takes back what those pupils were counted with and adds the
+    new scores. No clock is involved and a replayed micro-batch starts from the
+    same earlier ones, so a restart cannot change the result. ``labels`` is
+    (sujet, cohort keys, Fiche, label) with one label per pupil. A label that
+    changes between two runs takes effect with the pupil's next delivery.
     """
     deliveries = score_stream(spark, source, files_per_batch).where(F.col("sujet") == subject)
-    changed_root, counts_root = os.path.join(sink, "latest"), os.path.join(sink, "counts")
-
-    def per_batch(changed: DataFrame, epoch: int) -> None:
-        snapshots.write_snapshot(changed, changed_root, epoch)
-        table = spark.read.schema(changed.schema.add("epoch", "long")).parquet(changed_root)
-        latest = table.where(F.col("epoch") <= epoch).groupBy(*PUPIL_METHOD).agg(F.max("latest").alias("latest"))
-        scored = latest.select(*PUPIL_METHOD, "latest.probability").where(F.col("probability").between(0.0, 1.0))
-        counts = scored_confusion(scored.join(labels, PUPIL), COUNT_KEY, threshold)
-        snapshots.write_snapshot(counts, counts_root, epoch)
+    scores_root, counts_root = os.path.join(sink, "scores"), os.path.join(sink, "counts")
+    changed_root, merged_root = os.path.join(scores_root, "changed"), os.path.join(scores_root, "merged")
+
+    def per_batch(latest: DataFrame, epoch: int) -> None:
+        counted = F.struct(F.lit(epoch).cast("long").alias("epoch"), F.col("latest.probability").alias("probability"), "label")
+        snapshots.write_snapshot(latest.join(labels, PUPIL, "left").select(*PUPIL_METHOD, counted.alias("counted")), changed_root, epoch)
+        changed = spark.read.parquet(snapshots.path(changed_root, epoch))
+        before, since = counted_before(spark, scores_root, epoch)
+        snapshots.write_snapshot(count_changes(changed, before, snapshots.latest_snapshot(spark, counts_root, epoch), threshold), counts_root, epoch)
+        if before is not None and since + 1 >= merge_after:
+            snapshots.write_snapshot(last_counted(before.unionByName(changed)), merged_root, epoch)
 
     q = (latest_scores(deliveries).writeStream.outputMode("update").foreachBatch(per_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

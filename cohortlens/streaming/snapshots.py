@@ -12,9 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def _fs(spark: SparkSession, root: str):
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = jvm.org.apache.hadoop.fs.Path(root)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
@@ -31,10 +31,15 @@ def epochs(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def path(root: str, epoch: int) -> str:
+    return os.path.join(root, f"epoch={epoch}")
+
+
 def write_snapshot(df: DataFrame, root: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(root, f"epoch={epoch}"))
+    df.write.mode("overwrite").parquet(path(root, epoch))
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    done = epochs(spark, root)
-    return spark.read.parquet(os.path.join(root, f"epoch={done[-1]}")) if done else None
+def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The last complete snapshot, or the last one of an epoch below ``before``; None if there is none."""
+    done = [e for e in epochs(spark, root) if before is None or e < before]
+    return spark.read.parquet(path(root, done[-1])) if done else None

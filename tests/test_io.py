@@ -1,6 +1,7 @@
 """Round trips of the sources and sinks, and restarts of the streaming jobs."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from cohortlens.plans import operations, streams
 from cohortlens.sources import csv as C
 from cohortlens.sources import datasets, params, results
 from cohortlens.sources.tables import load
-from cohortlens.streaming import ingest
+from cohortlens.streaming import ingest, snapshots
 from cohortlens.streaming import scores as ST
 from tests.conftest import data_dir
 
@@ -111,6 +112,29 @@ def test_score_confusion_stream_equals_batch(spark, tmp_path):
     assert got == want
 
 
+def test_score_confusion_reads_few_micro_batches(spark, tmp_path):
+    """Made-up scores: every wave moves some pupils to the other side of the threshold, one out of range."""
+    labels = spark.createDataFrame([("ERE4P", "1", "2020", "0", str(n), float(n % 2)) for n in range(6)],
+                                   "sujet string, Organisme string, AnneePrediction string, Precision string, Fiche string, label double")
+    source, latest = str(tmp_path / "incoming"), {}
+    args = (spark, source + "/*", labels, str(tmp_path / "ck"), str(tmp_path / "sink"))
+    for wave in range(7):
+        rows = []
+        for n in {wave % 6, (wave * 5 + 1) % 6, 5}:
+            latest[n] = 7.0 if (n, wave) == (5, 3) else (0.9 if (n + wave) % 3 else 0.1)
+            rows.append((wave * 10 + n, "ERE4P", "1", "2020", "0", str(n), None, 1, latest[n], datetime(2020, 1, 1 + wave), None))
+        rows.append(rows[0])
+        spark.createDataFrame(rows, ST.SCORE_SCHEMA).coalesce(1).write.parquet(os.path.join(source, f"part{wave}"))
+        out = ST.run_score_confusion(*args, merge_after=3)
+        kept = [(n % 2, p > 0.5) for n, p in latest.items() if p <= 1]
+        want = tuple(kept.count(x) for x in ((0, False), (0, True), (1, False), (1, True)))
+        assert [tuple(r) for r in out.select("tn", "fp", "fn", "tp").collect()] == [want]
+    scores = str(tmp_path / "sink" / "scores")
+    last = max(snapshots.epochs(spark, os.path.join(scores, "changed")))
+    before, since = ST.counted_before(spark, scores, last + 1)
+    assert since < 3 and len({os.path.dirname(f) for f in before.inputFiles()}) == since + 1
+
+
 def test_incoming_files_ingested_once(spark, tmp_path):
     header = ["Organisme", "AnneePrediction", "Precision", "Fiche", "ResultatFinal3eEcrire"]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header[:4]]
