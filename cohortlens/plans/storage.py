@@ -154,7 +154,7 @@ def infer_raw_types(spark: SparkSession, files_root: str, schema: T.StructType =
                     subject: str = S.GRADE4) -> DataFrame:
     """The type that the values of each column of the raw cohort files suggest, beside the declared one."""
     declared = F.create_map(*[F.lit(x) for f in schema.fields for x in (f.name, f.dataType.simpleString())])
-    found = C.inferred_types(cut_lineage(C.records(C.read_lines(spark, files_root, recursive=True, glob=f"{subject}_*_raw.csv"))))
+    found = C.inferred_types(C.records(C.read_lines(spark, files_root, recursive=True, glob=f"{subject}_*_raw.csv")))
     return found.withColumn("declared_type", declared[F.col("column_name")]).select(
         "column_name", "n_values", "inferred_type", "declared_type",
         (F.col("inferred_type") == F.col("declared_type")).alias("agrees"), "loses_zeros")
@@ -172,7 +172,7 @@ def load_delivered_files(spark: SparkSession, root: str, out_root: str | None =
     deliveries = load(spark, root, "cohort_files")
     latest = deliveries.groupBy("file_name").agg(F.max(F.struct("received_at", "delivery_id")).alias("d")).select("d.delivery_id")
     files = deliveries.join(latest, "delivery_id", "left_semi")
-    rows = cut_lineage(C.records(C.lines_of_texts(files, "file_name", "delivery_id", "content")))
+    rows = C.records(C.lines_of_texts(files, "file_name", "delivery_id", "content"))
     typed = C.typed_rows(rows, C.file_headers(rows), schema, lenient=False)
     columns = ["file_name", "record_no", *schema.fieldNames()]
     loaded = typed.select(F.col("_file_name").alias("file_name"), F.col("record_no").cast("long").alias("record_no"), *schema.fieldNames(),

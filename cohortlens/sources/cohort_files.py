@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from cohortlens import schemas as S
 from cohortlens.operators.cleaning import nan_to_null
 from cohortlens.operators.joins import null_safe_join
-from cohortlens.session import cut_lineage
 from cohortlens.sources import csv as C
 from cohortlens.sources import datasets
 
@@ -23,7 +22,7 @@ def store_files(lines: DataFrame, store_root: str, schema: T.StructType, batch:
     cohort: keys, version (0 if nothing was stored), data records and rejected
     ones, which are those that the store did not get.
     """
-    rows = cut_lineage(C.records(lines.where(F.col("_file_name").rlike(C.COHORT_FILE_PATTERN))))
+    rows = C.records(lines.where(F.col("_file_name").rlike(C.COHORT_FILE_PATTERN)))
     keys = C.file_keys(F.col("_file_name"))
     headers = C.file_headers(rows)
     typed = C.typed_rows(rows, headers, schema)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.session import cut_lineage
+from cohortlens.session import cut_lineage, stored
 
 # Cohort file names: {subject}_{organisation}_{year}_{moment}_{kind}.csv, and
 # prediction files {subject}_{method}_{organisation}_{year}_{moment}_prediction.csv.
@@ -22,6 +28,9 @@ QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 FIELD = rf",({QUOTED}(?=,|\z)|[^,]*+)"
 INTEGER = r"^-?[0-9]+\z"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+#: Number types of columns: their bits if whole, and their type in Arrow.
+NUMBERS = {"double": (None, pa.float64()), "bigint": (64, pa.int64()), "int": (32, pa.int32())}
+SPACES = "".join(map(chr, range(33)))
 
 
 def file_keys(file_name: Column) -> dict[str, Column]:
@@ -48,37 +57,56 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = False, glob: st
 def lines_of_texts(texts: DataFrame, name: str, key: str, content: str) -> DataFrame:
     """The lines of files whose whole text is in the column ``content``. ``key`` tells files of equal name apart."""
     return texts.select(F.col(name).alias("_file_name"), F.col(key).cast("string").alias("_file_path"), F.lit(0).cast("long").alias("_block_start"),
-                        F.posexplode(F.split(content, LINE_END, -1)).alias("_row", "value"))
+                        F.explode(F.split(content, LINE_END, -1)).alias("value"))
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Lines with the number of the record they belong to (``record_no``, 0 for the header) and whether that has more lines.
+NUMBERED = "value string, _file_name string, _file_path string, _block_start long, _row long, _odd int, _open int, _blank boolean, _begun0 long, _begun1 long"
 
-    A line begins a record unless an odd number of quotes stands before it in
-    its file. Quotes are counted within each part of a file, then over the
-    parts, so that a large file is read by many tasks.
+
+def _count_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to each line its place in its part of a file, whether it has an odd number of quotes, whether a quote is
+    open before it, and how many records began up to it: in a part that begins outside quotes, and in one that begins inside.
+
+    A task gets the lines of a part one after the other, so these are running sums.
     """
-    if "_row" not in lines.columns:
-        lines = lines.withColumn("_row", F.monotonically_increasing_id())
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    part = ["_file_path", "_block_start"]
-    so_far = Window.partitionBy(*part).orderBy("_row")
-    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    rows = lines.withColumns({"_odd": quotes % 2, "_blank": F.col("value").isin("", "\r")})
-    rows = rows.withColumn("_open", F.coalesce(F.sum("_odd").over(before), F.lit(0)) % 2)
-    # the count of records for a part that begins outside quotes, and for one that begins inside
-    begun = {f"_begun{k}": F.sum(((F.col("_open") == k) & ~F.col("_blank")).cast("int")).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) for k in (0, 1)}
-    rows = rows.withColumns(begun)
+    part, totals = None, [0] * 4
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        value, _, path, block = batch.columns[:4]
+        odd = pc.count_substring(value, '"').to_numpy(zero_copy_only=False).astype(np.int64) & 1
+        blank = pc.is_in(value, value_set=pa.array(["", "\r"], value.type)).to_numpy(zero_copy_only=False)
+        other = pc.or_(pc.not_equal(path[1:], path[:-1]), pc.not_equal(block[1:], block[:-1])).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.concatenate([[True], other]))
+        lengths = np.diff(np.append(starts, len(odd)))
+        carried = totals if (path[0].as_py(), block[0].as_py()) == part else [0] * 4
+
+        def running(x: np.ndarray, k: int, starts: np.ndarray = starts, lengths: np.ndarray = lengths, carried: list[int] = carried) -> np.ndarray:
+            total = np.cumsum(x)
+            base = total[starts] - x[starts]
+            base[0] -= carried[k]
+            return total - np.repeat(base, lengths)
+
+        quotes = running(odd, 0)
+        is_open = (quotes - odd) & 1
+        sums = [quotes, running(np.ones_like(odd), 1), *[running(((is_open == k) & ~blank).astype(np.int64), 2 + k) for k in (0, 1)]]
+        part, totals = (path[-1].as_py(), block[-1].as_py()), [int(x[-1]) for x in sums]
+        added = [sums[1], odd.astype(np.int32), is_open.astype(np.int32), blank, *sums[2:]]
+        names = ["value", "_file_name", "_file_path", "_block_start", "_row", "_odd", "_open", "_blank", "_begun0", "_begun1"]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], *map(pa.array, added)], names=names)
+
+
+def _counted(lines: DataFrame) -> DataFrame:
+    return lines.select("value", "_file_name", "_file_path", "_block_start").mapInArrow(_count_lines, NUMBERED)
+
+
+def _part_records(counted: DataFrame) -> DataFrame:
+    """For each part of a file whether it begins inside quotes, the records that begin in it, and those in the parts before it."""
     parts = Window.partitionBy("_file_path").orderBy("_block_start").rowsBetween(Window.unboundedPreceding, -1)
-    state = (rows.groupBy(*part).agg(F.sum("_odd").alias("_odds"), *[F.max(c).alias(c) for c in begun])
-             .withColumn("_inside", F.coalesce(F.sum("_odds").over(parts), F.lit(0)) % 2)
-             .withColumn("_records", F.when(F.col("_inside") == 0, F.col("_begun0")).otherwise(F.col("_begun1")))
-             .select(*part, "_inside", F.coalesce(F.sum("_records").over(parts), F.lit(0)).alias("_earlier")))
-    rows = rows.join(state, part)
-    outside = F.col("_open") == F.col("_inside")
-    number = F.col("_earlier") + F.when(F.col("_inside") == 0, F.col("_begun0")).otherwise(F.col("_begun1")) - 1
-    return rows.where(~(outside & F.col("_blank"))).select(
-        "value", "_file_name", *part, "_row", number.alias("record_no"), (~outside | (F.col("_odd") == 1)).alias("_long"))
+    return (counted.groupBy("_file_path", "_block_start").agg(F.sum("_odd").alias("_odds"), F.max("_begun0").alias("_begun0"), F.max("_begun1").alias("_begun1"))
+            .withColumn("_inside", F.coalesce(F.sum("_odds").over(parts), F.lit(0)) % 2)
+            .withColumn("_records", F.when(F.col("_inside") == 0, F.col("_begun0")).otherwise(F.col("_begun1")))
+            .select("_file_path", "_block_start", "_inside", "_records", F.coalesce(F.sum("_records").over(parts), F.lit(0)).alias("_earlier")))
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -87,19 +115,36 @@ def records(lines: DataFrame) -> DataFrame:
     Line breaks inside quotes belong to their field; lines end with CRLF or LF;
     empty lines are no records. A file whose last quote is never closed ends in
     one long record.
+
+    A line begins a record unless an odd number of quotes stands before it in
+    its file. Quotes are counted within each part of a file, then over the
+    parts, so that a large file is read by many tasks. The files are read once:
+    the counted lines are stored, and only parts after a file's first need the sums of earlier ones.
     """
-    rows, key = _numbered(lines), ["_file_name", "_file_path", "record_no"]
+    rows, key = stored(_counted(lines), "file-lines"), ["_file_name", "_file_path", "record_no"]
+    later = _part_records(rows).where("_block_start > 0").drop("_records")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        rows = rows.join(F.broadcast(later), ["_file_path", "_block_start"], "left").na.fill(0, ["_inside", "_earlier"])
+        outside = F.col("_open") == F.col("_inside")
+        number = F.col("_earlier") + F.when(F.col("_inside") == 0, F.col("_begun0")).otherwise(F.col("_begun1")) - 1
+        return rows.where(~(outside & F.col("_blank"))).select(
+            "value", "_file_name", "_file_path", "_block_start", "_row", number.alias("record_no"), (~outside | (F.col("_odd") == 1)).alias("_long"))
+
     parts = F.array_sort(F.collect_list(F.struct("_block_start", "_row", "value")))
-    joined = rows.where("_long").groupBy(*key).agg(F.array_join(F.transform(parts, lambda x: x["value"]), LINE_END).alias("value"))
-    whole = rows.where(~F.col("_long")).select(*key, "value").unionByName(joined)
-    return whole.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+    # only these lines can belong to a record of several lines; the store skips most others
+    quoted = numbered(rows.where("_odd = 1 OR _open = 1 OR _block_start > 0")).where("_long")
+    joined = quoted.groupBy(*key).agg(F.array_join(F.transform(parts, lambda x: x["value"]), LINE_END).alias("value"))
+    whole = numbered(rows).where(~F.col("_long")).select(*key, "value").unionByName(joined)
+    return whole.withColumn("value", F.when(F.endswith("value", F.lit("\r")), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value")))
 
 
 def fields_of(record: Column) -> Column:
-    """The fields of a record's text: quotes around a field are removed and doubled ones halved; an empty field is null."""
+    """The fields of a record's text: quotes around a field are removed and doubled ones halved."""
     found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), F.lit(1))
-    return F.transform(found, lambda f: F.nullif(F.when(f.rlike(f"^{QUOTED}\\z"), F.replace(
-        F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f), F.lit("")))
+    unquoted = F.transform(found, lambda f: F.when(f.rlike(f"^{QUOTED}\\z"), F.replace(
+        F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+    return F.when(F.contains(record, F.lit('"')), unquoted).otherwise(F.split(record, ","))
 
 
 def file_headers(rows: DataFrame) -> DataFrame:
@@ -107,29 +152,52 @@ def file_headers(rows: DataFrame) -> DataFrame:
 
     The table is small and read several times, so its lineage is cut.
     """
-    header = F.max(F.when(F.col("record_no") == 0, F.regexp_replace("value", "^\ufeff", "")))
-    return cut_lineage(rows.groupBy("_file_path", "_file_name").agg(
-        fields_of(header).alias("_names"), F.max("record_no").cast("long").alias("n_rows")))
+    key = ["_file_path", "_file_name"]
+    names = F.transform(fields_of(F.regexp_replace("value", "^\ufeff", "")), lambda f: F.nullif(f, F.lit("")))
+    counts = rows.groupBy(*key).agg(F.max("record_no").cast("long").alias("n_rows"))
+    return cut_lineage(rows.where("record_no = 0").select(*key, names.alias("_names")).join(counts, key))
 
 
-def values_by_name(rows: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
-    """Every data record with the text of the columns ``names``, whatever their order in its file.
+def _with_places(rows: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
+    """Every data record with its fields (``_values``) and the places of the columns ``names`` among them.
 
-    Where each column stands is worked out once per file. A column that a file
-    lacks is null there. ``_n_fields`` and ``_n_columns`` are the lengths of the record and of its header.
+    Where each column stands is worked out once per file; a column that the file lacks has the place -1.
     """
     places = headers.select("_file_path", F.size("_names").alias("_n_columns"), F.transform(
         F.array(*map(F.lit, names)), lambda n: F.array_position("_names", n).cast("int") - 1).alias("_places"))
-    rows = rows.where("record_no > 0").join(places, "_file_path")
-    # A generator, not a plain column: the optimizer would copy the splitting of a record into every use of a value.
-    rows = rows.select(*rows.columns, F.explode(F.array(fields_of(F.col("value")))).alias("_values"))
-    place = [F.col("_places")[k] for k in range(len(names))]
-    return rows.select(*[F.when(p >= 0, F.get("_values", p)).alias(n) for p, n in zip(place, names, strict=True)], "_file_name", "_file_path",
-                       "record_no", F.col("value").alias("_record"), F.size("_values").alias("_n_fields"), "_n_columns")
+    return rows.where("record_no > 0").join(places, "_file_path").select(
+        fields_of(F.col("value")).alias("_values"), "_places", "_n_columns", "value", "_file_name", "_file_path", F.col("record_no").cast("long"))
+
+
+def _texts(batch: pa.RecordBatch, n: int) -> Iterator[pa.Array]:
+    """The texts of the ``n`` wanted columns of a batch made by :func:`_with_places`, one column after the other; empty ones are null."""
+    fields, starts = batch.column("_values"), batch.column("_values").offsets.to_numpy()
+    places = batch.column("_places").flatten().to_numpy().reshape(-1, n)
+    for k in range(n):
+        there = (places[:, k] >= 0) & (places[:, k] < np.diff(starts))
+        text = fields.values.take(pa.array(starts[:-1] + places[:, k], pa.int64(), mask=~there))
+        yield pc.if_else(pc.equal(text, ""), pa.scalar(None, text.type), text)
+
+
+def _number(text: str, bits: int | None, lenient: bool) -> float | int | None:
+    """The number that ``text`` holds: a whole one of so many ``bits``, or a double where that is None; else None."""
+    if lenient:
+        text = text.strip(SPACES)
+    if bits and re.fullmatch(r"[+-]?[0-9]+" if lenient else r"-?[0-9]+", text):
+        number = int(text)
+    elif bits and not lenient:
+        return None
+    elif re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text) or lenient and text.lower().lstrip("+-") in ("nan", "inf", "infinity"):
+        number = float(text)
+        if bits:  # 9.0 is how some tools write 9 in a column with gaps
+            number = int(number) if number.is_integer() else None
+    else:
+        return None
+    return number if not bits or number is not None and -(1 << bits - 1) <= number < 1 << bits - 1 else None
 
 
 def typed_rows(rows: DataFrame, headers: DataFrame, schema: T.StructType, *, lenient: bool = True) -> DataFrame:
-    """Data records with each column cast to the type that ``schema`` declares for its name.
+    """Data records with each column cast to the type that ``schema`` declares for its name: text, double, int or bigint.
 
     Text keeps leading zeros; empty fields are null. A record with a value that
     does not parse, or with more or fewer fields than the header, is
@@ -145,31 +213,36 @@ def typed_rows(rows: DataFrame, headers: DataFrame, schema: T.StructType, *, len
         lacking = lacking.where(F.size("missing") > 0).first()
         if lacking:
             raise ValueError(f"{lacking['_file_name']} lacks declared columns: {', '.join(lacking['missing'])}")
-    values = values_by_name(rows, headers, names)
-    reasons = [F.when(F.col("_n_fields") != F.col("_n_columns"), F.format_string("%d fields, the header has %d", "_n_fields", "_n_columns"))]
-    # one check for all columns of a type keeps the generated code small
-    for kind in dict.fromkeys(f.dataType for f in schema.fields if not isinstance(f.dataType, T.StringType)):
-        texts = F.array(*[F.struct(F.lit(f.name).alias("name"), F.col(f.name).alias("text")) for f in schema.fields if f.dataType == kind])
-        wrong = F.get(F.filter(texts, lambda x: F.coalesce(F.trim(x["text"]) != "", F.lit(False)) & _parsed(x["text"], kind, lenient).isNull()
-                               | (F.lit(not lenient) & F.coalesce(F.trim(x["text"]) == "", F.lit(False)))), F.lit(0))
-        reasons.append(F.when(wrong.isNotNull(), F.format_string(f"%s is not a {kind.simpleString()}: %s", wrong["name"], wrong["text"])))
-    values = values.withColumn("_reason", F.coalesce(*reasons))
-    return values.select(*[_parsed(F.col(f.name), f.dataType, lenient).alias(f.name) for f in schema.fields],
-                         F.col("_reason").isNotNull().alias("_rejected"), "_reason", "_file_name", "_file_path", "record_no",
-                         F.when(F.col("_reason").isNotNull(), F.col("_record")).alias("_record"))
-
-
-def _parsed(text: Column, kind: T.DataType, lenient: bool) -> Column:
-    """The value that ``text`` holds, null if it is none of this type; text stays as it is."""
-    if isinstance(kind, T.StringType):
-        return text
-    if not lenient:
-        return F.when(text.rlike(INTEGER if isinstance(kind, T.IntegralType) else DECIMAL), text.try_cast(kind))
-    value = F.trim(text).try_cast(kind)
-    if isinstance(kind, T.IntegralType):  # 9.0 is how some tools write 9 in a column with gaps
-        number = F.trim(text).try_cast("double")
-        value = F.coalesce(value, F.when(number == F.floor(number), number).try_cast(kind))
-    return value
+    kinds = [f.dataType.simpleString() for f in schema.fields]
+    if unknown := set(kinds) - {"string", *NUMBERS}:
+        raise ValueError(f"columns of delimited files can't be of type {', '.join(sorted(unknown))}")
+    by_kind = sorted(range(len(names)), key=lambda k: kinds.index(kinds[k]))
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each different text of a column is parsed once per batch."""
+        for batch in batches:
+            columns = list(_texts(batch, len(names)))
+            sizes, expected = np.diff(batch.column("_values").offsets.to_numpy()), batch.column("_n_columns").to_numpy()
+            reasons = {int(k): f"{sizes[k]} fields, the header has {expected[k]}" for k in np.flatnonzero(sizes != expected)}
+            for k in by_kind:
+                if kinds[k] == "string":
+                    continue
+                (bits, kind), text = NUMBERS[kinds[k]], columns[k].dictionary_encode()
+                different = text.dictionary.to_pylist()
+                numbers = [_number(t, bits, lenient) for t in different]
+                wrong = pa.array([n is None and not (lenient and not t.strip(" ")) for n, t in zip(numbers, different, strict=True)], pa.bool_())
+                columns[k] = pa.array(numbers, kind).take(text.indices)
+                if pc.any(wrong).as_py():
+                    for row in np.flatnonzero(wrong.take(text.indices).fill_null(False).to_numpy(zero_copy_only=False)):
+                        reasons.setdefault(int(row), f"{names[k]} is not a {kinds[k]}: {text[int(row)].as_py()}")
+            reason = pa.array([reasons.get(k) for k in range(batch.num_rows)], pa.string())
+            rejected = reason.is_valid()
+            record = pc.if_else(rejected, batch.column("value"), pa.scalar(None, batch.column("value").type))
+            yield pa.RecordBatch.from_arrays([*columns, rejected, reason, *map(batch.column, ("_file_name", "_file_path", "record_no")), record], names=out.fieldNames())
+
+    out = T.StructType([*[T.StructField(f.name, f.dataType) for f in schema.fields], T.StructField("_rejected", T.BooleanType()), *[
+        T.StructField(c, T.LongType() if c == "record_no" else T.StringType()) for c in ("_reason", "_file_name", "_file_path", "record_no", "_record")]])
+    return _with_places(rows, headers, names).mapInArrow(parse, out)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, *, recursive: bool = False,
@@ -190,13 +263,29 @@ def inferred_types(rows: DataFrame) -> DataFrame:
     headers = file_headers(rows)
     names = sorted(r[0] for r in headers.select(F.explode("_names")).distinct().collect() if r[0])
 
-    def counts(c: str) -> Column:
-        v = F.col(f"`{c}`")
-        whole = v.rlike(INTEGER) & v.try_cast("bigint").isNotNull()
-        return F.struct(F.lit(c).alias("column_name"), F.count(v).alias("n_values"), F.count_if(whole).alias("whole"),
-                        F.count_if(v.rlike(DECIMAL)).alias("decimal"), F.count_if(v.rlike("^0[0-9]")).alias("zeros"))
-
-    per_column = values_by_name(rows, headers, names).agg(F.array(*map(counts, names)).alias("c")).select(F.inline("c"))
+    def count_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per column how many values there are, and how many are 64-bit integers, decimal numbers, and begin with 0 and
+        another digit. Each different value of a batch is looked at once."""
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for name, column in zip(names, _texts(batch, len(names)), strict=True):
+                values, times = pc.value_counts(column.drop_null()).flatten()
+                number = pc.match_substring_regex(values, DECIMAL)
+                whole = pc.match_substring_regex(values, INTEGER)
+                long = pc.and_(whole, pc.greater(pc.binary_length(values), 18)).to_numpy(zero_copy_only=False)
+                whole = whole.to_numpy(zero_copy_only=False).copy()
+                for k in np.flatnonzero(long):
+                    whole[k] = -(1 << 63) <= int(values[k].as_py()) < 1 << 63
+                kinds = [np.ones(len(values), bool), whole, number.to_numpy(zero_copy_only=False),
+                         pc.match_substring_regex(values, "^0[0-9]").to_numpy(zero_copy_only=False)]
+                totals[name] = totals.get(name, 0) + np.array([times.to_numpy()[k].sum() for k in kinds], np.int64)
+        if totals:
+            yield pa.RecordBatch.from_arrays([pa.array(list(totals)), *map(pa.array, np.array(list(totals.values())).T)],
+                                             names=["column_name", "n_values", "whole", "decimal", "zeros"])
+
+    counts = [F.sum(c).alias(c) for c in ("n_values", "whole", "decimal", "zeros")]
+    counted = _with_places(rows, headers, names).mapInArrow(count_kinds, "column_name string, n_values long, whole long, decimal long, zeros long")
+    per_column = counted.groupBy("column_name").agg(*counts)
     n = F.col("n_values")
     kind = F.when(n == 0, None).when(F.col("whole") == n, "bigint").when(F.col("decimal") == n, "double").otherwise("string")
     return per_column.select("column_name", "n_values", kind.alias("inferred_type"),
@@ -206,9 +295,9 @@ def inferred_types(rows: DataFrame) -> DataFrame:
 def count_data_records(spark: SparkSession, root: str, glob: str = COHORT_FILE_GLOB) -> DataFrame:
     """Data records (after the header) of every file under ``root`` whose name fits the
     cohort file pattern; other files are pruned from the scan by their name."""
-    counted = _numbered(read_lines(spark, root, True, glob)).groupBy("_file_path").agg(F.max("record_no").alias("n_rows"))
+    counted = _part_records(_counted(read_lines(spark, root, True, glob))).groupBy("_file_path").agg((F.sum("_records") - 1).alias("n_rows"))
     return list_files(spark, root, glob).join(counted, F.col("file_path") == F.col("_file_path"), "left").select(
-        "file_path", "file_name", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+        "file_path", "file_name", F.coalesce(F.greatest("n_rows", F.lit(0)), F.lit(0)).cast("long").alias("n_rows"))
 
 
 def list_files(spark: SparkSession, root: str, glob: str = COHORT_FILE_GLOB) -> DataFrame:
