@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 import re
 from collections.abc import Iterable, Iterator
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.session import cut_lineage, stored
+from cohortlens.sources import folders
 
 # Cohort file names: {subject}_{organisation}_{year}_{moment}_{kind}.csv, and
 # prediction files {subject}_{method}_{organisation}_{year}_{moment}_prediction.csv.
@@ -22,6 +24,8 @@ COHORT_FILE_PATTERN = (r"^(ERE[0-9]+P)_(?:([A-Za-z][A-Za-z0-9]*(?:_[A-Za-z][A-Za
                        r"([0-9]+)_([0-9]{4})_([0-9]+)_(raw_label|raw|prediction)\.csv$")
 COHORT_FILE_GLOB = "ERE*P_*.csv"
 
+#: Bytes up to which one task reads a whole file.
+WHOLE_FILE = 64 << 20
 LINE_END = "\n"
 #: A field in quotes, where doubled quotes stand for one, and any field with the comma before it.
 QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -47,7 +51,7 @@ def lines_of(source: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block_start"))
 
 
-def read_lines(spark: SparkSession, path: str, recursive: bool = False, glob: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str], recursive: bool = False, glob: str | None = None) -> DataFrame:
     r = spark.read.option("recursiveFileLookup", recursive).option("lineSep", LINE_END)
     if glob:
         r = r.option("pathGlobFilter", glob)
@@ -292,15 +296,39 @@ def inferred_types(rows: DataFrame) -> DataFrame:
                              (F.coalesce(kind != "string", F.lit(False)) & (F.col("zeros") > 0)).alias("loses_zeros"))
 
 
+def _records_in(text: bytes) -> int:
+    """The records of a file, its header included, by the rules of :func:`records`."""
+    if b'"' in text:
+        text = re.sub(rb'"[^"]*(?:"|\Z)', b"q", text)
+    return sum(line not in (b"", b"\r") for line in text.split(b"\n"))
+
+
 def count_data_records(spark: SparkSession, root: str, glob: str = COHORT_FILE_GLOB) -> DataFrame:
-    """Data records (after the header) of every file under ``root`` whose name fits the
-    cohort file pattern; other files are pruned from the scan by their name."""
-    counted = _part_records(_counted(read_lines(spark, root, True, glob))).groupBy("_file_path").agg((F.sum("_records") - 1).alias("n_rows"))
-    return list_files(spark, root, glob).join(counted, F.col("file_path") == F.col("_file_path"), "left").select(
-        "file_path", "file_name", F.coalesce(F.greatest("n_rows", F.lit(0)), F.lit(0)).cast("long").alias("n_rows"))
+    """``file_name`` and data records (after the header) of every file under ``root`` whose name fits the
+    cohort file pattern; other files aren't read, and files without a byte aren't listed.
+
+    Tasks find the files and count their records, so the driver never holds a list of
+    them. Only files of more than ``WHOLE_FILE`` bytes, which many tasks share, and
+    stores that only Spark can open are read by Spark's own reader.
+    """
+    there = folders.open_in_tasks(spark, root)
+    if there is None:
+        return _counted_by_spark(spark, root, glob)
+    files = folders.files_below(spark, *there).where(F.col("name").rlike(COHORT_FILE_PATTERN) & F.col("name").rlike(fnmatch.translate(glob)) & (F.col("size") > 0))
+    small = folders.counted_in_tasks(files.where(F.col("size") <= WHOLE_FILE), there[0], _records_in, "n")
+    counts = small.select(F.col("name").alias("file_name"), F.greatest(F.col("n") - 1, F.lit(0)).cast("long").alias("n_rows"))
+    prefix = there[0].removesuffix(there[1]) if there[0].endswith(there[1]) else ""
+    large = [prefix + r["path"] for r in files.where(F.col("size") > WHOLE_FILE).select("path").collect()]
+    return counts.unionByName(_counted_by_spark(spark, large, glob)) if large else counts
+
+
+def _counted_by_spark(spark: SparkSession, path: str | list[str], glob: str) -> DataFrame:
+    counted = _part_records(_counted(read_lines(spark, path, True, glob))).groupBy("_file_path").agg((F.sum("_records") - 1).alias("n_rows"))
+    return list_files(spark, path, glob).join(counted, F.col("file_path") == F.col("_file_path"), "left").select(
+        "file_name", F.coalesce(F.greatest("n_rows", F.lit(0)), F.lit(0)).cast("long").alias("n_rows"))
 
 
-def list_files(spark: SparkSession, root: str, glob: str = COHORT_FILE_GLOB) -> DataFrame:
+def list_files(spark: SparkSession, root: str | list[str], glob: str = COHORT_FILE_GLOB) -> DataFrame:
     """``file_path`` and ``file_name`` of every file under ``root`` with a cohort file's name; contents aren't read."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", glob).load(root)
              .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name")))

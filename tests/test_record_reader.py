@@ -22,3 +22,24 @@ def test_later_steps_do_not_read_the_files_again(spark, tmp_path):
     typed = C.typed_rows(rows, C.file_headers(rows), schema).orderBy("record_no")
     assert [tuple(r) for r in typed.select("t", "n", "_reason", F.col("_record")).collect()] == [
         ("x", 1, None, None), ("a,b", 2, None, None), (None, None, "n is not a bigint: z", "z,")]
+
+
+def test_files_are_found_and_counted_in_tasks(spark, tmp_path, monkeypatch):
+    """The same counts from tasks, from Spark's reader and for large files; Spark's reader isn't asked for small ones."""
+    texts = {"a/ERE4P_1_2020_0_raw.csv": "a,b\n1,\"x\n\ny\"\n\r\n2,\"\"\"q\"\"\"", "a/deep er/ERE4P_1_2020_0_raw.csv": "a\r\n1\r\n\r\n2\r\n",
+             "ERE6P_m_x_2_2020_1_prediction.csv": "a\n", "ERE4P_3_2020_1_raw.csv": "", "ERE4P_4_2020_1_raw.csv": "a\n\"1\n2\n",
+             "_hidden/ERE4P_5_2020_0_raw.csv": "a\n1\n", "a/ERE4P_summary_2020.csv": "a\n1\n"}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    expected = [("ERE4P_1_2020_0_raw.csv", 2), ("ERE4P_1_2020_0_raw.csv", 2), ("ERE4P_4_2020_1_raw.csv", 1), ("ERE6P_m_x_2_2020_1_prediction.csv", 0)]
+    counts = lambda: sorted(map(tuple, C.count_data_records(spark, str(tmp_path)).select("file_name", "n_rows").collect()))
+    with monkeypatch.context() as m:
+        m.setattr(C, "read_lines", None)
+        m.setattr(C, "list_files", None)
+        assert counts() == expected
+    with monkeypatch.context() as m:
+        m.setattr(C, "WHOLE_FILE", 10)
+        assert counts() == expected
+    monkeypatch.setattr(C.folders, "open_in_tasks", lambda *_: None)
+    assert counts() == expected
