@@ -30,6 +30,8 @@ LINE_END = "\n"
 #: A field in quotes, where doubled quotes stand for one, and any field with the comma before it.
 QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 FIELD = rf",({QUOTED}(?=,|\z)|[^,]*+)"
+#: The same for Python, where \\Z is the end.
+PYTHON_FIELD, WHOLE_QUOTED = re.compile(FIELD.replace(r"\z", r"\Z")), re.compile(QUOTED)
 INTEGER = r"^-?[0-9]+\z"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 #: Number types of columns: their bits if whole, and their type in Arrow.
@@ -163,23 +165,37 @@ def file_headers(rows: DataFrame) -> DataFrame:
 
 
 def _with_places(rows: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
-    """Every data record with its fields (``_values``) and the places of the columns ``names`` among them.
+    """Every data record with the places of the columns ``names`` among its fields, as one text of numbers.
 
     Where each column stands is worked out once per file; a column that the file lacks has the place -1.
     """
-    places = headers.select("_file_path", F.size("_names").alias("_n_columns"), F.transform(
-        F.array(*map(F.lit, names)), lambda n: F.array_position("_names", n).cast("int") - 1).alias("_places"))
+    places = headers.select("_file_path", F.size("_names").alias("_n_columns"), F.array_join(F.transform(
+        F.array(*map(F.lit, names)), lambda n: (F.array_position("_names", n) - 1).cast("string")), ",").alias("_places"))
     return rows.where("record_no > 0").join(places, "_file_path").select(
-        fields_of(F.col("value")).alias("_values"), "_places", "_n_columns", "value", "_file_name", "_file_path", F.col("record_no").cast("long"))
-
-
-def _texts(batch: pa.RecordBatch, n: int) -> Iterator[pa.Array]:
-    """The texts of the ``n`` wanted columns of a batch made by :func:`_with_places`, one column after the other; empty ones are null."""
-    fields, starts = batch.column("_values"), batch.column("_values").offsets.to_numpy()
-    places = batch.column("_places").flatten().to_numpy().reshape(-1, n)
+        "value", "_places", "_n_columns", "_file_name", "_file_path", F.col("record_no").cast("long"))
+
+
+def _split(records: pa.Array) -> pa.ListArray:
+    """The fields of records as :func:`fields_of` finds them; only records with a quote need more than a cut at each comma."""
+    fields = pc.split_pattern(records, ",")
+    quoted = np.flatnonzero(pc.match_substring(records, '"').to_numpy(zero_copy_only=False))
+    if not len(quoted):
+        return fields
+    found = [[f[1:-1].replace('""', '"') if WHOLE_QUOTED.fullmatch(f) else f for f in PYTHON_FIELD.findall("," + r)]
+             for r in records.take(pa.array(quoted)).to_pylist()]
+    order = np.arange(len(records))
+    order[quoted] = len(records) + np.arange(len(quoted))
+    return pa.concat_arrays([fields, pa.array(found, fields.type)]).take(pa.array(order))
+
+
+def _texts(fields: pa.ListArray, places: pa.Array, n: int) -> Iterator[pa.Array]:
+    """The texts of the ``n`` wanted columns, one column after the other, by the places from :func:`_with_places`; empty ones are null."""
+    starts, files = fields.offsets.to_numpy(), places.dictionary_encode()
+    by_file = np.array([p.split(",") if n else [] for p in files.dictionary.to_pylist()], np.int64).reshape(-1, n or 1)
+    file_of, sizes = files.indices.to_numpy(), np.diff(starts)
     for k in range(n):
-        there = (places[:, k] >= 0) & (places[:, k] < np.diff(starts))
-        text = fields.values.take(pa.array(starts[:-1] + places[:, k], pa.int64(), mask=~there))
+        place = by_file[file_of, k]
+        text = fields.values.take(pa.array(starts[:-1] + place, pa.int64(), mask=(place < 0) | (place >= sizes)))
         yield pc.if_else(pc.equal(text, ""), pa.scalar(None, text.type), text)
 
 
@@ -225,8 +241,9 @@ def typed_rows(rows: DataFrame, headers: DataFrame, schema: T.StructType, *, len
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each different text of a column is parsed once per batch."""
         for batch in batches:
-            columns = list(_texts(batch, len(names)))
-            sizes, expected = np.diff(batch.column("_values").offsets.to_numpy()), batch.column("_n_columns").to_numpy()
+            fields = _split(batch.column("value"))
+            columns = list(_texts(fields, batch.column("_places"), len(names)))
+            sizes, expected = np.diff(fields.offsets.to_numpy()), batch.column("_n_columns").to_numpy()
             reasons = {int(k): f"{sizes[k]} fields, the header has {expected[k]}" for k in np.flatnonzero(sizes != expected)}
             for k in by_kind:
                 if kinds[k] == "string":
@@ -272,7 +289,7 @@ def inferred_types(rows: DataFrame) -> DataFrame:
         another digit. Each different value of a batch is looked at once."""
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for name, column in zip(names, _texts(batch, len(names)), strict=True):
+            for name, column in zip(names, _texts(_split(batch.column("value")), batch.column("_places"), len(names)), strict=True):
                 values, times = pc.value_counts(column.drop_null()).flatten()
                 number = pc.match_substring_regex(values, DECIMAL)
                 whole = pc.match_substring_regex(values, INTEGER)
@@ -288,7 +305,7 @@ def inferred_types(rows: DataFrame) -> DataFrame:
                                              names=["column_name", "n_values", "whole", "decimal", "zeros"])
 
     counts = [F.sum(c).alias(c) for c in ("n_values", "whole", "decimal", "zeros")]
-    counted = _with_places(rows, headers, names).mapInArrow(count_kinds, "column_name string, n_values long, whole long, decimal long, zeros long")
+    counted = _with_places(rows, headers, names).select("value", "_places").mapInArrow(count_kinds, "column_name string, n_values long, whole long, decimal long, zeros long")
     per_column = counted.groupBy("column_name").agg(*counts)
     n = F.col("n_values")
     kind = F.when(n == 0, None).when(F.col("whole") == n, "bigint").when(F.col("decimal") == n, "double").otherwise("string")

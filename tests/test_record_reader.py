@@ -1,5 +1,6 @@
 """Reading delimited files once, also where a part of a file begins inside quotes. All rows are made up for the test."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,3 +44,9 @@ def test_files_are_found_and_counted_in_tasks(spark, tmp_path, monkeypatch):
         assert counts() == expected
     monkeypatch.setattr(C.folders, "open_in_tasks", lambda *_: None)
     assert counts() == expected
+
+
+def test_records_are_split_in_batches_as_in_columns(spark):
+    texts = ["a,b", "x,\"y,\"\"z\"\"\",\"q\"w,\"\"", "", "\"a\n,b\",", ",,"]
+    rows = spark.createDataFrame([(t,) for t in texts], "value string").coalesce(1)
+    assert C._split(pa.array(texts)).to_pylist() == [r[0] for r in rows.select(C.fields_of(F.col("value"))).collect()]
